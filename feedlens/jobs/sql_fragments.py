@@ -74,7 +74,7 @@ counted AS (SELECT * FROM ratings WHERE rating IS NOT NULL)"""
 
 
 def utc_year(ts: str) -> str:
-    return f"CAST(year(to_timestamp({ts}) AT TIME ZONE 'UTC') AS INTEGER)"
+    return f"CAST(year(make_timestamp({ts} * 1000000)) AS INTEGER)"
 
 
 def age_band(age: str, labels=("0-18", "19-35", "36-50", "51+")) -> str:
