@@ -11,15 +11,25 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared output folder named by the session's checkpoint setting."""
+    """The shared output folder named by the session's checkpoint setting.
+
+    On a cluster the setting is required. A single-machine (`local`) session
+    without one gets a fresh private folder, registered as its checkpoint
+    directory so `checkpoint()` uses it too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="feedlens-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "

@@ -26,26 +26,27 @@ TOP_WORDS = 5
 FREQUENT_ABOVE = 500
 
 
-def tokens(reviews: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+LABEL_COLUMNS = ("id", "category", "aspect", "sentiment")
+
+
+def tokens(
+    reviews: DataFrame,
+    stopwords: DataFrame | None,
+    carry: tuple[str, ...] = LABEL_COLUMNS,
+) -> DataFrame:
     """id, word, category, aspect, sentiment: one row per surviving token occurrence.
 
     Reviews are lower-cased, characters outside a-z, U+00E0-U+1EF9 and whitespace
     deleted, and split on whitespace runs. With `stopwords`, tokens equal to a
-    normalised entry are dropped (whole-token match).
+    normalised entry are dropped (whole-token match). `carry` names the row
+    columns kept beside the word (id first, then the word, then the rest).
     """
-    t = reviews.select(
-        "id",
-        F.explode(review_tokens("review")).alias("word"),
-        "category",
-        "aspect",
-        "sentiment",
-    )
+    cols = [carry[0], "word", *carry[1:]]
+    t = reviews.select(*carry, F.explode(review_tokens("review")).alias("word")).select(*cols)
     if stopwords is None:
         return t
     stop = broadcast_if_small(stopword_list(stopwords))
-    return t.join(stop, "word", "left_anti").select(
-        "id", "word", "category", "aspect", "sentiment"
-    )
+    return t.join(stop, "word", "left_anti").select(*cols)
 
 
 def frequent_words(toks: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
