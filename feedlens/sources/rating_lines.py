@@ -132,7 +132,7 @@ def read_rating_directory(spark, path: str) -> DataFrame:
     numbers; rating shards are plain text files of moderate size, and a directory
     of many shards still spreads over many tasks.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col("value"), "\n$", "")
     pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(

@@ -40,7 +40,7 @@ def read_review_file(spark, path: str) -> DataFrame:
 
     The file is read whole by one task so line numbers are exact.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(body, "\n")

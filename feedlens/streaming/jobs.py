@@ -196,9 +196,9 @@ def start_watermarked_hourly_counts(
 ) -> StreamingQuery:
     """Count ratings per hour of event time with a one-day watermark, append mode.
 
-    A rating whose event time is more than a day behind the latest event time
-    seen in earlier micro-batches is dropped; an hour's count is emitted once
-    the watermark passes the end of the hour.
+    The watermark trails the latest event time seen by a day. Spark drops a
+    rating whose hour ended before the watermark of the previous micro-batch;
+    an hour's count is emitted once the watermark passes the end of the hour.
     """
     events = ratings.where(F.col("ts").isNotNull()).select(
         F.timestamp_seconds("ts").alias("event_time")
