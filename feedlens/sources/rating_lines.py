@@ -45,26 +45,32 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     a sign allowed, so `007` equals `7`) and the third a plain decimal numeral.
     The timestamp is not read, and repeated lines give repeated rows.
     """
+    # The first three fields are stripped once per line; an invalid line yields an
+    # empty array to `explode`, so no filter re-evaluates the parsing expressions.
     fields = F.split(F.col("line"), ",")
-    user, movie, rating = _field(fields, 0), _field(fields, 1), _field(fields, 2)
-    parsed = lines.select(
+    stripped = lines.select(
         "shard",
         "line_no",
-        F.when(
-            (F.size(fields) >= 3)
-            & is_integer_text(user)
-            & is_integer_text(movie)
-            & is_decimal_text(rating),
-            F.struct(
-                to_bigint(user).alias("user_id"),
-                to_bigint(movie).alias("movie_id"),
-                rating.cast("double").alias("rating"),
-            ),
-        ).alias("r"),
+        (F.size(fields) >= 3).alias("_enough"),
+        *[_field(fields, i).alias(f"_f{i}") for i in range(3)],
     )
-    return parsed.where(
-        F.col("r.user_id").isNotNull() & F.col("r.movie_id").isNotNull()
-    ).select("shard", "line_no", "r.user_id", "r.movie_id", "r.rating")
+    user, movie, rating = F.col("_f0"), F.col("_f1"), F.col("_f2")
+    user_id, movie_id = to_bigint(user), to_bigint(movie)
+    valid = (
+        F.col("_enough")
+        & is_integer_text(user)
+        & is_integer_text(movie)
+        & is_decimal_text(rating)
+        & user_id.isNotNull()
+        & movie_id.isNotNull()
+    )
+    row = F.struct(
+        user_id.alias("user_id"), movie_id.alias("movie_id"), rating.cast("double").alias("rating")
+    )
+    parsed = stripped.select(
+        "shard", "line_no", F.explode(F.when(valid, F.array(row)).otherwise(F.array())).alias("r")
+    )
+    return parsed.select("shard", "line_no", "r.user_id", "r.movie_id", "r.rating")
 
 
 def classify_strict(lines: DataFrame) -> DataFrame:
