@@ -5,9 +5,11 @@ from feedlens.operators.relational import (
     best_row,
     broadcast_if_small,
     count_by,
+    lookup,
     mean_of,
     merge_sum_count,
     rating_stats,
+    segment_stats,
     sum_count,
     top_k_per_group,
     union_all,
@@ -18,9 +20,11 @@ __all__ = [
     "best_row",
     "broadcast_if_small",
     "count_by",
+    "lookup",
     "mean_of",
     "merge_sum_count",
     "rating_stats",
+    "segment_stats",
     "sum_count",
     "top_k_per_group",
     "union_all",

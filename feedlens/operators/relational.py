@@ -64,6 +64,41 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], counted: str = "id") -
     return df.groupBy(*keys).agg(F.count(counted).alias("total"))
 
 
+def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Enrich facts with the columns of a dimension that is unique per `key`.
+
+    `how` is "inner" (facts without a dimension row are dropped) or "left" (they
+    are kept with NULL attributes). Chaining calls walks a snowflake, such as
+    rating -> user -> occupation.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("lookup joins are inner or left")
+    return fact.join(dim, key, how)
+
+
+def segment_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    segment: str,
+    values: Sequence[str],
+    value: str = "rating",
+    fill: float | None = None,
+) -> DataFrame:
+    """Wide table: per key, `<v>_avg` and `<v>_n` of `value` for each segment value v.
+
+    One aggregation with conditional aggregates (a single shuffle), instead of a
+    pivot that first scans for the segment values. An empty cell has count 0 and
+    mean `fill` (NULL by default).
+    """
+    cols = []
+    for v in values:
+        hit = F.when(F.col(segment) == v, F.col(value))
+        avg = F.avg(hit)
+        cols.append((F.coalesce(avg, F.lit(fill)) if fill is not None else avg).alias(f"{v}_avg"))
+        cols.append(F.count(hit).alias(f"{v}_n"))
+    return df.groupBy(*keys).agg(*cols)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -28,6 +28,8 @@ from feedlens.functions.labels import AGE_BOUNDS, AGE_LABELS, WIDE_AGE_LABELS
 from feedlens.operators.relational import (
     best_row,
     broadcast_if_small,
+    lookup,
+    segment_stats,
     mean_of,
     merge_sum_count,
     sum_count,
@@ -156,22 +158,17 @@ def movie_gender_ratings(
     genders = current_users(users).select(
         "user_id", tidy_gender("gender").alias("gender")
     ).where(F.col("gender").isNotNull())
-    r = ratings.join(genders, "user_id")
-    per = r.groupBy("movie_id").agg(
-        *[
-            agg(F.when(F.col("gender") == g, F.col("rating"))).alias(f"{g}_{name}")
-            for g in ("M", "F")
-            for name, agg in (("s", F.sum), ("n", F.count))
-        ]
+    per = segment_stats(
+        lookup(ratings, genders, "user_id"), ["movie_id"], "gender", ["M", "F"], fill=0.0
     )
-    joined = per.join(_titles(movies, stripped=False), "movie_id")
+    joined = lookup(per, _titles(movies, stripped=False), "movie_id")
     return joined.select(
         "movie_id",
         "title",
-        F.coalesce(mean_of("M_s", "M_n"), F.lit(0.0)).alias("male_avg"),
-        F.col("M_n").cast("bigint").alias("male_n"),
-        F.coalesce(mean_of("F_s", "F_n"), F.lit(0.0)).alias("female_avg"),
-        F.col("F_n").cast("bigint").alias("female_n"),
+        F.col("M_avg").alias("male_avg"),
+        F.col("M_n").alias("male_n"),
+        F.col("F_avg").alias("female_avg"),
+        F.col("F_n").alias("female_n"),
     )
 
 

@@ -20,9 +20,29 @@ from feedlens.sources.rating_lines import (
 )
 from feedlens.sources.review_lines import parse_review_lines, read_review_file
 from feedlens.sources.tables import TABLE_COLUMNS, read_table, read_tables, table_path
+from feedlens.sources.text_files import (
+    MalformedInput,
+    read_lines,
+    read_movies,
+    read_occupations,
+    read_ratings_lenient,
+    read_ratings_strict,
+    read_reviews,
+    read_stopwords,
+    read_users,
+)
 
 __all__ = [
+    "MalformedInput",
     "TABLE_COLUMNS",
+    "read_lines",
+    "read_movies",
+    "read_occupations",
+    "read_ratings_lenient",
+    "read_ratings_strict",
+    "read_reviews",
+    "read_stopwords",
+    "read_users",
     "classify_strict",
     "current_movies",
     "current_occupations",
