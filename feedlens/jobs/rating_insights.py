@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sql_fragments as q
-from feedlens.plans import activity
+from feedlens.plans import activity, movie_similarity
 from feedlens.plans import ratings as plans
 from feedlens.sources import read_table
 
@@ -162,6 +162,12 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.user_sessions(r)
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar movies of each movie by cosine over common raters."""
+    (r,) = _read(spark, folder, "ratings")
+    return movie_similarity.similar_movies(r)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _C = q.COUNTED_RATINGS
@@ -350,3 +356,14 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n,
        count(DISTINCT movie_id) AS n_movies
 FROM r JOIN s USING (user_id, ts) GROUP BY user_id, sid
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH s AS (SELECT user_id, movie_id, avg(rating) AS score FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT a.movie_id AS m1, b.movie_id AS m2, sum(a.score * b.score) AS dot, sum(a.score * a.score) AS qa,
+             sum(b.score * b.score) AS qb, count(*) AS c
+      FROM s a JOIN s b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+      GROUP BY 1, 2 HAVING count(*) >= 20),
+r AS (SELECT m1 AS movie_id, m2 AS other_movie_id, dot / (sqrt(qa) * sqrt(qb)) AS similarity, c AS common_users,
+             row_number() OVER (PARTITION BY m1 ORDER BY dot / (sqrt(qa) * sqrt(qb)) DESC, m2) AS rank FROM p)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, similarity, common_users FROM r WHERE rank <= 10
+"""
