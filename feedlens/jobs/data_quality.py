@@ -31,7 +31,7 @@ def duplicate_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rating_rows(read_table(spark, folder, "ratings"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 RATING_QUALITY_PROFILE_SQL = """
 SELECT shard, count(*) AS n_rows,

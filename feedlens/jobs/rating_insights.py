@@ -168,7 +168,7 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return movie_similarity.similar_movies(r)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _C = q.COUNTED_RATINGS
 _TS = "make_timestamp(ts * 1000000)"

@@ -234,7 +234,7 @@ def stopword_share(spark: SparkSession, folder: str) -> DataFrame:
     return plans.stopword_share(_reviews(spark, folder), _stopwords(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 REVIEW_TOKENS_JOB_SQL = f"""
 WITH {q.REVIEW_TOKENS}, {q.STOPWORDS}

@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that states what the rating and review jobs return.
+"""Shared pieces of the result SQL that states what the rating and review jobs return.
 
-The reference SQL runs on DuckDB over the input tables registered as views under
+The result SQL runs on DuckDB over the input tables registered as views under
 their own names; tests compare each job's DataFrame with it. The pieces below are
 composed into the per-job constants that sit beside each job.
 """

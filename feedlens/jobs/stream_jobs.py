@@ -56,7 +56,7 @@ def streaming_daily_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_daily_movie_counts(spark, f"{out}/daily")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 RATING_STREAM_INGEST_SQL = LOAD_RATING_FILES_SQL
 STREAMING_YEARLY_RATINGS_SQL = YEARLY_RATINGS_SQL

@@ -63,7 +63,7 @@ def spark(scratch) -> SparkSession:
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[tuple], list[str]]:
-    """Run reference SQL on DuckDB with the folder's tables registered as views."""
+    """Run result SQL on DuckDB with the folder's tables registered as views."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
