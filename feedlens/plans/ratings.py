@@ -57,7 +57,11 @@ def _stats(df: DataFrame, *keys: str) -> DataFrame:
 
 def _titles(movies: DataFrame, stripped: bool) -> DataFrame:
     t = strip_control("title") if stripped else F.col("title")
-    return current_movies(movies).select("movie_id", t.alias("title"))
+    return current_movies(movies, ("title",)).select("movie_id", t.alias("title"))
+
+
+def _user_attribute(users: DataFrame, column: str) -> DataFrame:
+    return current_users(users, (column,))
 
 
 # ---------------------------------------------------------------- per title
@@ -86,7 +90,7 @@ def title_gender_ratings(
 
     Only known users with gender M or F and known movies count.
     """
-    genders = current_users(users).select(
+    genders = _user_attribute(users, "gender").select(
         "user_id", tidy_gender("gender").alias("gender")
     ).where(F.col("gender").isNotNull())
     per = sum_count(ratings.join(genders, "user_id"), ["movie_id", "gender"])
@@ -113,7 +117,7 @@ def title_age_ratings(
     Unknown users and movies are dropped; a known user with no age still makes
     the title appear. An empty band is NULL.
     """
-    bands = current_users(users).select(
+    bands = _user_attribute(users, "age").select(
         "user_id", age_band("age", AGE_BOUNDS, WIDE_AGE_LABELS).alias("band")
     )
     per = sum_count(ratings.join(bands, "user_id"), ["movie_id", "band"])
@@ -155,7 +159,7 @@ def movie_gender_ratings(
 
     Only M and F raters count; an empty side has mean 0.0 and count 0.
     """
-    genders = current_users(users).select(
+    genders = _user_attribute(users, "gender").select(
         "user_id", tidy_gender("gender").alias("gender")
     ).where(F.col("gender").isNotNull())
     per = segment_stats(
@@ -179,7 +183,7 @@ def movie_age_ratings(
 
     Unknown users and NULL ages give a NULL band; unknown movies a NULL title.
     """
-    bands = current_users(users).select(
+    bands = _user_attribute(users, "age").select(
         "user_id", age_band("age", AGE_BOUNDS, AGE_LABELS).alias("age_band")
     )
     per = sum_count(ratings.join(bands, "user_id", "left"), ["movie_id", "age_band"])
@@ -200,7 +204,7 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_occupations(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """user_id, occupation name (NULL for a NULL or unknown id)."""
     occ = broadcast_if_small(current_occupations(occupations))
-    return current_users(users).select("user_id", "occupation_id").join(
+    return _user_attribute(users, "occupation_id").select("user_id", "occupation_id").join(
         occ, "occupation_id", "left"
     ).select("user_id", "occupation")
 
@@ -247,7 +251,7 @@ def gender_genre_ratings(
     ratings: DataFrame, movies: DataFrame, users: DataFrame
 ) -> DataFrame:
     """gender, genre, avg_rating, n over M and F raters of known movies."""
-    genders = current_users(users).select(
+    genders = _user_attribute(users, "gender").select(
         "user_id", tidy_gender("gender").alias("gender")
     ).where(F.col("gender").isNotNull())
     per = sum_count(ratings.join(genders, "user_id"), ["movie_id", "gender"])
@@ -258,7 +262,7 @@ def age_band_genre_ratings(
     ratings: DataFrame, movies: DataFrame, users: DataFrame
 ) -> DataFrame:
     """age_band, genre, avg_rating, n; unknown users and NULL ages form a NULL band."""
-    bands = current_users(users).select("user_id", age_band("age").alias("age_band"))
+    bands = _user_attribute(users, "age").select("user_id", age_band("age").alias("age_band"))
     per = sum_count(ratings.join(bands, "user_id", "left"), ["movie_id", "age_band"])
     return _segment_genre(per, movies, "age_band")
 
@@ -279,7 +283,7 @@ ZIP5_PATTERN = r"^[0-9]{5}"
 def zip_prefix_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """zip3, avg_rating, n, n_users per three-digit postal prefix (NULL when none)."""
     z = strip_blanks("zip")
-    zips = current_users(users).select(
+    zips = _user_attribute(users, "zip").select(
         "user_id", F.when(z.rlike(ZIP5_PATTERN), F.substring(z, 1, 3)).alias("zip3")
     )
     per_user = sum_count(ratings, ["user_id"]).join(zips, "user_id", "left")
@@ -316,7 +320,7 @@ def movie_rating_spread(ratings: DataFrame) -> DataFrame:
 
 def release_decade_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """decade, avg_rating, n, n_movies by release decade from a final '(YYYY)' in the title."""
-    decades = current_movies(movies).select(
+    decades = current_movies(movies, ("title",)).select(
         "movie_id", (F.floor(release_year("title") / 10) * 10).cast("int").alias("decade")
     )
     per_movie = sum_count(ratings, ["movie_id"]).join(decades, "movie_id")
@@ -340,7 +344,7 @@ def genre_pairs(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             ),
         )
     )
-    per_movie = current_movies(movies).select(
+    per_movie = current_movies(movies, ("genres",)).select(
         "movie_id", F.explode(pairs).alias("p")
     )
     n = sum_count(ratings, ["movie_id"]).select("movie_id", "n")
@@ -442,7 +446,7 @@ def damped_mean_top_movies(
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """movie_id, title of current movies with no counted rating."""
     rated = ratings.select("movie_id").distinct()
-    return current_movies(movies).join(rated, "movie_id", "left_anti").select(
+    return current_movies(movies, ("title",)).join(rated, "movie_id", "left_anti").select(
         "movie_id", "title"
     )
 
@@ -521,7 +525,7 @@ def demographic_rollup(
     runs over one row per rating user.
     """
     occ = broadcast_if_small(current_occupations(occupations))
-    attrs = current_users(users).join(occ, "occupation_id", "left").select(
+    attrs = current_users(users, ("gender", "age", "occupation_id")).join(occ, "occupation_id", "left").select(
         "user_id",
         tidy_gender("gender").alias("gender"),
         age_band("age").alias("age_band"),

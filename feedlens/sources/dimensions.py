@@ -35,14 +35,20 @@ def latest_rows(df: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     )
 
 
-def current_movies(movies: DataFrame) -> DataFrame:
-    """movie_id, title, genres as stored, from each id's last line."""
-    return latest_rows(movies.select("movie_id", "title", "genres", "line_no"), "movie_id")
+def current_movies(movies: DataFrame, columns: tuple[str, ...] = ("title", "genres")) -> DataFrame:
+    """movie_id and `columns` as stored, from each id's last line.
+
+    Only the named columns travel through the deduplicating shuffle.
+    """
+    return latest_rows(movies.select("movie_id", *columns, "line_no"), "movie_id")
 
 
-def current_users(users: DataFrame) -> DataFrame:
-    """All user columns from each id's last line."""
-    return latest_rows(users, "user_id")
+def current_users(
+    users: DataFrame,
+    columns: tuple[str, ...] = ("gender", "age", "occupation_id", "zip"),
+) -> DataFrame:
+    """user_id and `columns` as stored, from each id's last line."""
+    return latest_rows(users.select("user_id", *columns, "line_no"), "user_id")
 
 
 def current_occupations(occupations: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def movies_dimension(movies: DataFrame) -> DataFrame:
 def movie_genres(movies: DataFrame, title: bool = False) -> DataFrame:
     """One row per genre item of each current movie (repeats kept): movie_id, genre."""
     cols = ["movie_id"] + (["title"] if title else [])
-    return current_movies(movies).select(
+    return current_movies(movies, tuple(cols[1:]) + ("genres",)).select(
         *cols, F.explode(genre_list("genres")).alias("genre")
     )
 
