@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sql_fragments as q
+from feedlens.jobs.common import shared_root
 from feedlens.plans import approximate, similarity
 from feedlens.plans.ratings import counted
 from feedlens.sources import read_table
@@ -31,6 +32,7 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of review ids with nearly the same word sets (Jaccard >= 0.8)."""
+    shared_root(spark)
     reviews = read_table(spark, folder, "reviews", ["id", "review"])
     return similarity.near_duplicate_pairs(reviews)
 

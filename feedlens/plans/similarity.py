@@ -44,8 +44,9 @@ def near_duplicate_pairs(
     rows: int = ROWS_PER_BAND,
 ) -> DataFrame:
     """id_a < id_b, jaccard for id pairs whose word-set Jaccard similarity is >= threshold."""
-    sets = word_sets(reviews)
-    groups = sets.groupBy("words").agg(F.min("id").alias("set_key"))
+    # The word sets feed four branches below; checkpointing computes them once.
+    sets = word_sets(reviews).checkpoint()
+    groups = sets.groupBy("words").agg(F.min("id").alias("set_key")).checkpoint()
     members = sets.join(groups, "words").select("set_key", "id")
 
     n = bands * rows
