@@ -8,9 +8,11 @@ of orphan ids meets the facts again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.ordered import previous_value, running_sums
+
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "shard", "arrived_at")
 # Rating values are half steps within this range.
 RATING_MIN, RATING_MAX = 0.5, 5.0
@@ -123,18 +125,31 @@ def dimension_key_conflicts(
     )
 
 
-def movie_title_history(movies: DataFrame) -> DataFrame:
-    """Every movie line as a version: version, title, genres, line_no, valid_to_line, is_current."""
-    w = Window.partitionBy("movie_id").orderBy("line_no")
-    nxt = F.lead("line_no").over(w)
-    return movies.select(
+# Lines per bucket of the version scans over a movie's line numbers.
+HISTORY_BUCKET_LINES = 1 << 16
+
+
+def movie_title_history(movies: DataFrame, width: int = HISTORY_BUCKET_LINES) -> DataFrame:
+    """Every movie line as a version: version, title, genres, line_no, valid_to_line, is_current.
+
+    Line numbers of one id are distinct. The version is the number of the id's
+    lines up to this one and the next version's line is the previous value in
+    descending order, both from bucketed scans, so an id listed on a huge number
+    of lines is still spread over many tasks.
+    """
+    lines = movies.select("movie_id", "title", "genres", "line_no")
+    counted = running_sums(lines, "movie_id", "line_no", [], width)
+    following = previous_value(
+        lines.select("movie_id", (-F.col("line_no")).alias("_neg")), "movie_id", "_neg", width
+    ).select("movie_id", (-F.col("_neg")).alias("line_no"), (-F.col("prev_ts")).alias("valid_to_line"))
+    return counted.join(following, ["movie_id", "line_no"]).select(
         "movie_id",
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("running_n").cast("int").alias("version"),
         "title",
         "genres",
         "line_no",
-        nxt.alias("valid_to_line"),
-        nxt.isNull().alias("is_current"),
+        "valid_to_line",
+        F.col("valid_to_line").isNull().alias("is_current"),
     )
 
 
