@@ -86,8 +86,15 @@ def write_lines(
             F.lit(SECTION_TRAILER).alias("_section"), *blanks, trailer_line.alias("value")
         )
         parts = parts.unionByName(tail)
-    sort = [F.col("_section")] + [k.on(F.col(n)) for k, n in zip(order, names)]
-    out = parts.orderBy(*sort).select("value")
+    if order:
+        sort = [F.col("_section")] + [k.on(F.col(n)) for k, n in zip(order, names)]
+        out = parts.orderBy(*sort).select("value")
+    else:
+        # Unordered output keeps its partitions: a union lists the header's
+        # partition first and the trailer's last, and part files follow
+        # partition order, so no sort (which would put every row of a single
+        # section key into one task) is needed.
+        out = parts.select("value")
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
