@@ -56,6 +56,25 @@ def streaming_daily_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_daily_movie_counts(spark, f"{out}/daily")
 
 
+RATING_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating double, ts bigint, shard int, arrived_at timestamp"
+)
+
+
+def watermarked_hourly_counts(spark: SparkSession, landing: str) -> DataFrame:
+    """Hourly rating counts with a one-day watermark over rating files landing in a folder.
+
+    Every Parquet file in `landing` is a delivery of rating rows; files are
+    consumed one per micro-batch in landing order, so the watermark advances as
+    deliveries arrive and ratings that arrive too late are dropped.
+    """
+    out = job_dir(spark, "watermarked_hourly_counts", landing)
+    stream = streams.table_stream(spark, landing, "*.parquet", RATING_SCHEMA, max_files=1)
+    query = streams.start_watermarked_hourly_counts(stream, f"{out}/hourly", f"{out}/checkpoint")
+    streams.run_to_end(query)
+    return streams.read_hourly_counts(spark, f"{out}/hourly")
+
+
 # ---------------------------------------------------------------- result SQL
 
 RATING_STREAM_INGEST_SQL = LOAD_RATING_FILES_SQL
