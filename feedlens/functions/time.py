@@ -15,8 +15,8 @@ SECONDS_PER_DAY = 86400
 
 
 def utc_date(ts: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(_col(ts) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch seconds; NULL when the day number is out of range."""
+    return F.date_from_unix_date(F.floor(_col(ts) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def utc_year(ts: Column | str) -> Column:

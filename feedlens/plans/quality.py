@@ -82,9 +82,9 @@ def rating_quality_profile(
     def total(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("bigint")
 
-    late = F.col("ts").isNotNull() & (
-        F.unix_micros("arrived_at") > (F.col("ts") + LATE_SECONDS) * 1_000_000
-    )
+    # Exact decimal arithmetic: no overflow whatever the stored ts.
+    due = (F.col("ts").cast("decimal(38,0)") + LATE_SECONDS) * 1_000_000
+    late = F.col("ts").isNotNull() & (F.unix_micros("arrived_at").cast("decimal(38,0)") > due)
     return flagged.groupBy("shard").agg(
         F.sum(c).cast("bigint").alias("n_rows"),
         total(F.col("rating").isNull()).alias("null_rating"),

@@ -429,7 +429,7 @@ def damped_mean_top_movies(
     from a bounded top-k, not a global sort.
     """
     per = sum_count(ratings, ["movie_id"])
-    mu = per.agg(F.sum("s") / F.sum("n")).scalar()
+    mu = per.agg(F.try_divide(F.sum("s"), F.sum("n"))).scalar()
     known = per.join(_titles(movies, stripped=False), "movie_id")
     scored = known.select(
         "movie_id",
