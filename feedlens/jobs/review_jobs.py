@@ -52,7 +52,7 @@ def store_tokens(reviews: DataFrame, stopwords: DataFrame, path: str) -> DataFra
     return read_tokens(reviews.sparkSession, path)
 
 
-def _text_rows(spark: SparkSession, path: str) -> int:
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
@@ -101,7 +101,7 @@ def publish_review_reports(
         "top_positive_words", "top_negative_words", "top_category_words",
     ]
     parts = [
-        _text_rows(spark, f"{out}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))
+        _text_lines(spark, f"{out}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(n).alias("report"), "n_rows")
         for n in names
     ]
