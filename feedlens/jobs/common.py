@@ -40,7 +40,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of `job` for the input folder `source`."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    location = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/feedlens/{job}/{tag}"
 
 
