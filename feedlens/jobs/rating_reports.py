@@ -58,16 +58,15 @@ def _band_rank(c: str) -> Column:
 
 
 def publish_title_ratings(
-    lines: DataFrame, movies: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
+    ratings: DataFrame, movies: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
 ) -> DataFrame:
-    """Title report from raw lines: `title<TAB>Average rating: %.1f (Total ratings: %d)`.
+    """Title report: `title<TAB>Average rating: %.1f (Total ratings: %d)`.
 
-    When a title has `min_count` ratings or more, a blank line and the best title
-    with its mean follow. Returns the stored table title, avg_rating, n.
+    `ratings` are parsed rating rows or their (user, movie) pairs. When a title
+    has `min_count` ratings or more, a blank line and the best title with its
+    mean follow. Returns the stored table title, avg_rating, n.
     """
-    stats = persist_table(
-        plans.title_ratings(parse_lenient(lines), movies), f"{out}/table"
-    )
+    stats = persist_table(plans.title_ratings(ratings, movies), f"{out}/table")
     best = plans.top_title(stats, min_count)
     sentence = TOP_TITLE_SENTENCE.format(min_count=min_count)
     write_lines(
@@ -87,9 +86,9 @@ def publish_title_ratings(
     return stats
 
 
-def publish_directory_genre_ratings(lines: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Genre report from raw lines: `genre<TAB>Avg: %.2f, Count: %d`."""
-    stats = persist_table(plans.genre_ratings(parse_lenient(lines), movies), f"{out}/table")
+def publish_directory_genre_ratings(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """Genre report: `genre<TAB>Avg: %.2f, Count: %d`."""
+    stats = persist_table(plans.genre_ratings(ratings, movies), f"{out}/table")
     write_lines(
         stats,
         f"{out}/report",
@@ -100,12 +99,10 @@ def publish_directory_genre_ratings(lines: DataFrame, movies: DataFrame, out: st
 
 
 def publish_title_gender(
-    lines: DataFrame, movies: DataFrame, users: DataFrame, out: str
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
     """Title report of mean rating by gender: `title<TAB>Male: %.2f, Female: %.2f`."""
-    stats = persist_table(
-        plans.title_gender_ratings(parse_lenient(lines), users, movies), f"{out}/table"
-    )
+    stats = persist_table(plans.title_gender_ratings(ratings, users, movies), f"{out}/table")
     write_lines(
         stats,
         f"{out}/report",
@@ -120,12 +117,10 @@ def publish_title_gender(
 
 
 def publish_title_age(
-    lines: DataFrame, movies: DataFrame, users: DataFrame, out: str
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
     """Wide title report by age band: `title<TAB>0-18: x 18-35: x 35-50: x 50+: x`, NA when empty."""
-    stats = persist_table(
-        plans.title_age_ratings(parse_lenient(lines), users, movies), f"{out}/table"
-    )
+    stats = persist_table(plans.title_age_ratings(ratings, users, movies), f"{out}/table")
     cells = [fmt_number(c, 2, "NA") for c in ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")]
     write_lines(
         stats,
@@ -268,27 +263,33 @@ def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 def title_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan of the raw rating directory; mean and count per title, with best-title trailer."""
     lines, movies = _read(spark, folder, "rating_lines", "movies")
-    return publish_title_ratings(lines, movies, job_dir(spark, "title_ratings_report", folder))
+    return publish_title_ratings(
+        parse_lenient(lines), movies, job_dir(spark, "title_ratings_report", folder)
+    )
 
 
 def genre_ratings_directory_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan of the raw rating directory; mean and count per genre."""
     lines, movies = _read(spark, folder, "rating_lines", "movies")
     return publish_directory_genre_ratings(
-        lines, movies, job_dir(spark, "genre_ratings_directory_report", folder)
+        parse_lenient(lines), movies, job_dir(spark, "genre_ratings_directory_report", folder)
     )
 
 
 def title_gender_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan; mean per title from male and from female raters."""
     lines, movies, users = _read(spark, folder, "rating_lines", "movies", "users")
-    return publish_title_gender(lines, movies, users, job_dir(spark, "title_gender_report", folder))
+    return publish_title_gender(
+        parse_lenient(lines), movies, users, job_dir(spark, "title_gender_report", folder)
+    )
 
 
 def title_age_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan; wide mean per title and rater age band."""
     lines, movies, users = _read(spark, folder, "rating_lines", "movies", "users")
-    return publish_title_age(lines, movies, users, job_dir(spark, "title_age_report", folder))
+    return publish_title_age(
+        parse_lenient(lines), movies, users, job_dir(spark, "title_age_report", folder)
+    )
 
 
 def _report_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -306,11 +307,14 @@ def directory_reports_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run the four directory-scan reports under one output root; report, n_rows per output."""
     lines, movies, users = _read(spark, folder, "rating_lines", "movies", "users")
     root = job_dir(spark, "directory_reports_batch", folder)
+    # The raw lines are parsed once and reduced to (user, movie) sums and counts,
+    # which all four reports aggregate further.
+    pairs = persist_table(plans.rating_pairs(parse_lenient(lines)), f"{root}/_rating_pairs")
     tables = {
-        "title_ratings": publish_title_ratings(lines, movies, f"{root}/title_ratings"),
-        "genre_ratings": publish_directory_genre_ratings(lines, movies, f"{root}/genre_ratings"),
-        "title_gender": publish_title_gender(lines, movies, users, f"{root}/title_gender"),
-        "title_age": publish_title_age(lines, movies, users, f"{root}/title_age"),
+        "title_ratings": publish_title_ratings(pairs, movies, f"{root}/title_ratings"),
+        "genre_ratings": publish_directory_genre_ratings(pairs, movies, f"{root}/genre_ratings"),
+        "title_gender": publish_title_gender(pairs, movies, users, f"{root}/title_gender"),
+        "title_age": publish_title_age(pairs, movies, users, f"{root}/title_age"),
     }
     return _report_sizes(spark, tables)
 

@@ -46,6 +46,21 @@ from feedlens.sources.dimensions import (
 MIN_SUPPORT = 5
 
 
+def rating_pairs(ratings: DataFrame) -> DataFrame:
+    """user_id, movie_id, s, n: ratings reduced to sums and counts per (user, movie).
+
+    The title, genre, gender and age analyses accept these pairs in place of
+    rating rows, so several of them can share one pass over the ratings.
+    """
+    return sum_count(ratings, ["user_id", "movie_id"])
+
+
+def _sum_count(ratings: DataFrame, keys: list[str]) -> DataFrame:
+    if "s" in ratings.columns and "n" in ratings.columns:
+        return merge_sum_count(ratings, keys)
+    return sum_count(ratings, keys)
+
+
 def counted(ratings: DataFrame) -> DataFrame:
     """Rating rows that count: rating not NULL (repeats kept)."""
     return ratings.where(F.col("rating").isNotNull())
@@ -72,7 +87,7 @@ def title_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Ratings of unknown movies are dropped; titles are stripped of U+0000-U+0020.
     """
-    per_movie = sum_count(ratings, ["movie_id"])
+    per_movie = _sum_count(ratings, ["movie_id"])
     joined = per_movie.join(_titles(movies, stripped=True), "movie_id")
     return _stats(merge_sum_count(joined, ["title"]), "title")
 
@@ -93,7 +108,7 @@ def title_gender_ratings(
     genders = _user_attribute(users, "gender").select(
         "user_id", tidy_gender("gender").alias("gender")
     ).where(F.col("gender").isNotNull())
-    per = sum_count(ratings.join(genders, "user_id"), ["movie_id", "gender"])
+    per = _sum_count(ratings.join(genders, "user_id"), ["movie_id", "gender"])
     joined = per.join(_titles(movies, stripped=True), "movie_id")
     out = joined.groupBy("title").agg(
         *[
@@ -120,7 +135,7 @@ def title_age_ratings(
     bands = _user_attribute(users, "age").select(
         "user_id", age_band("age", AGE_BOUNDS, WIDE_AGE_LABELS).alias("band")
     )
-    per = sum_count(ratings.join(bands, "user_id"), ["movie_id", "band"])
+    per = _sum_count(ratings.join(bands, "user_id"), ["movie_id", "band"])
     joined = per.join(_titles(movies, stripped=True), "movie_id")
     cols = ["avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus"]
     sums = joined.groupBy("title").agg(
@@ -196,7 +211,7 @@ def movie_age_ratings(
 
 def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """genre, avg_rating, n: every rating counts in full for each genre item of its movie."""
-    per_movie = sum_count(ratings, ["movie_id"])
+    per_movie = _sum_count(ratings, ["movie_id"])
     joined = per_movie.join(movie_genres(movies), "movie_id")
     return _stats(merge_sum_count(joined, ["genre"]), "genre")
 

@@ -218,3 +218,16 @@ def test_top_words_per_category(toks):
     assert sorted((r.word, r.freq) for r in neg.collect()) == [("wifi", 1), ("yếu", 1)]
     allw = X.top_category_words(toks, k=1)
     assert _as_dict(allw, "category", "word", "freq") == {"COMFORT": ("phòng", 1), "GENERAL": ("phòng", 2)}
+
+
+def test_pairs_give_the_same_answers_as_rows(ratings, users, movies):
+    pairs = R.rating_pairs(ratings)
+    for plan in (
+        lambda r: R.title_ratings(r, movies),
+        lambda r: R.genre_ratings(r, movies),
+        lambda r: R.title_gender_ratings(r, users, movies),
+        lambda r: R.title_age_ratings(r, users, movies),
+    ):
+        a = sorted((tuple(x) for x in plan(ratings).collect()), key=repr)
+        b = sorted((tuple(x) for x in plan(pairs).collect()), key=repr)
+        assert a == b

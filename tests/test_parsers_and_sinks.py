@@ -118,7 +118,7 @@ def test_title_report_layout_and_trailer(spark, scratch):
         "movie_id bigint, title string, genres string, line_no bigint",
     )
     out = os.path.join(scratch, "title_report")
-    publish_title_ratings(lines, movies, out)
+    publish_title_ratings(parse_lenient(lines), movies, out)
     assert _read_lines(os.path.join(out, "report")) == [
         "Alpha, The\tAverage rating: 3.0 (Total ratings: 1)",
         "Zeta\tAverage rating: 4.3 (Total ratings: 5)",
