@@ -64,10 +64,10 @@ def user_sessions(
     """
     r = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
     times = r.select("user_id", "ts").distinct()
-    prev = previous_value(times, "user_id", "ts", width)
+    prev = previous_value(times, "user_id", "ts", width, keep_bucket=True)
     starts = prev.withColumn(
         "is_start", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap)
-    ).select("user_id", "ts", "is_start")
+    ).drop("prev_ts")
     sessions = last_marked(starts, "user_id", "ts", "is_start", width).select(
         "user_id", "ts", F.col("marked_ts").alias("session_start")
     )
