@@ -132,19 +132,7 @@ def validate_files(classified: DataFrame) -> DataFrame:
 
 
 def read_rating_directory(spark, path: str) -> DataFrame:
-    """Raw lines of a directory of text files: shard (file name), line_no, line.
+    """Raw lines of a directory of text files: shard (file name), line_no, line."""
+    from feedlens.sources.text_files import read_lines
 
-    Each file is read whole by one task (`wholetext`), which gives exact line
-    numbers; rating shards are plain text files of moderate size, and a directory
-    of many shards still spreads over many tasks.
-    """
-    files = spark.read.text(path, wholetext=True)
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n")
-    )
-    return files.select(
-        F.col("_metadata.file_name").alias("shard"),
-        F.posexplode(pieces).alias("pos", "line"),
-    ).select("shard", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return read_lines(spark, path).withColumnRenamed("file", "shard")

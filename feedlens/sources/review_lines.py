@@ -36,15 +36,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_review_file(spark, path: str) -> DataFrame:
-    """Raw lines of a review text file as (line_no, line), numbered from 1.
+    """Raw lines of a review text file as (line_no, line), numbered from 1."""
+    from feedlens.sources.text_files import read_lines
 
-    The file is read whole by one task so line numbers are exact.
-    """
-    files = spark.read.text(path, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n")
-    )
-    return files.select(F.posexplode(pieces).alias("pos", "line")).select(
-        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return read_lines(spark, path).select("line_no", "line")

@@ -2,16 +2,15 @@
 
 Inputs are UTF-8 text with no header and no quoting: comma-separated ratings,
 movies, users and occupations, semicolon-separated reviews and one stopword per
-line. Each file is read whole by one task so every line keeps its file name and
-line number; the dimension readers use them to keep the last line of an id.
-Many files still spread over many tasks.
+line. Every line keeps its file name and line number (see `read_lines`); the
+dimension readers use them to keep the last line of an id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import strip_control, to_bigint
@@ -26,16 +25,32 @@ class MalformedInput(ValueError):
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """file, line_no, line for every line of the text files at `paths` (CR kept)."""
-    files = spark.read.text(paths, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n")
-    )
-    return files.select(
+    """file, line_no, line for every line of the text files at `paths` (CR kept).
+
+    Files are read in splits like any text input, so a large file spreads over
+    many tasks. Exact line numbers come from two levels: rows of one split have
+    consecutive ids (`monotonically_increasing_id` counts rows within a task),
+    and a small per-split summary - first id and line count - gives each split
+    the number of lines in the earlier splits of its file.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    rows = raw.select(
         F.col("_metadata.file_name").alias("file"),
-        F.posexplode(pieces).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    blocks = rows.groupBy("_path", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = rows.join(offsets, ["_path", "_block"])
+    line_no = F.col("_pos") - F.col("_first") + F.col("_before") + 1
+    return numbered.select("file", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def _order(df: DataFrame) -> DataFrame:

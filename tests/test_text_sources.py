@@ -80,3 +80,29 @@ def test_text_inputs_feed_the_analyses(spark, text_dir):
     movies = read_movies(spark, os.path.join(text_dir, "movies.txt")).withColumn("line_no", R.F.lit(1))
     got = {r.title: r.n for r in R.title_ratings(ratings, movies).collect()}
     assert got == {"Alpha Redux": 2, "Gamma, The": 2}
+
+
+def test_line_numbers_are_exact_across_file_splits(spark, scratch):
+    from feedlens.sources import read_lines
+
+    folder = os.path.join(scratch, "split_files")
+    # Made-up files long enough to be cut into many splits, with CRLF, empty lines
+    # and no final newline in one of them.
+    texts = {
+        "a.txt": "".join(f"{i},{i % 7},{(i % 9) / 2}\r\n" if i % 13 else "\n" for i in range(1, 401)),
+        "b.txt": "\n".join(f"line {i}" for i in range(1, 251)),
+    }
+    for name, text in texts.items():
+        _write(folder, name, text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = sorted((r.file, r.line_no, r.line) for r in read_lines(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted(
+        (name, i + 1, line)
+        for name, text in texts.items()
+        for i, line in enumerate(text[:-1].split("\n") if text.endswith("\n") else text.split("\n"))
+    )
+    assert got == want
