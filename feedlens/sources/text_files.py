@@ -71,15 +71,16 @@ def read_ratings_lenient(spark: SparkSession, path: str) -> DataFrame:
 def read_ratings_strict(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Typed ratings (shard, line_no, user_id, movie_id, rating, ts) of rating shard files.
 
-    Fails with `MalformedInput` naming the first bad line of each bad file; the
-    check reads one summary row per file.
+    Fails with `MalformedInput` giving the number of bad files and the first bad
+    line of up to 20 of them.
     """
     lines = read_lines(spark, paths).withColumnRenamed("file", "shard")
     classified = classify_strict(lines)
-    bad = validate_files(classified).where(F.col("n_invalid") > 0).orderBy("shard").collect()
-    if bad:
-        detail = ", ".join(f"{r.shard}:{r.first_invalid_line_no}" for r in bad)
-        raise MalformedInput(f"malformed rating lines at {detail}")
+    bad_files = validate_files(classified).where(F.col("n_invalid") > 0)
+    shown = bad_files.orderBy("shard").limit(20).collect()
+    if shown:
+        detail = ", ".join(f"{r.shard}:{r.first_invalid_line_no}" for r in shown)
+        raise MalformedInput(f"malformed rating lines in {bad_files.count()} files, at {detail}")
     return classified.select("shard", "line_no", "user_id", "movie_id", "rating", "ts")
 
 

@@ -106,3 +106,17 @@ def test_line_numbers_are_exact_across_file_splits(spark, scratch):
         for i, line in enumerate(text[:-1].split("\n") if text.endswith("\n") else text.split("\n"))
     )
     assert got == want
+
+
+def test_strict_load_refuses_files_with_bad_lines(spark, scratch):
+    from feedlens.jobs.loading import StrictLoadError, strict_load
+
+    # Made-up raw lines: one shard is clean, the other has a bad rating.
+    lines = spark.createDataFrame(
+        [("ratings_1.txt", 1, "1,2,3.0,100"), ("ratings_2.txt", 1, "1,2,x,100")],
+        "shard string, line_no bigint, line string",
+    )
+    with pytest.raises(StrictLoadError, match="1 files hold invalid rating lines: ratings_2.txt"):
+        strict_load(lines, os.path.join(scratch, "strict_out"))
+    ok = strict_load(lines.where("shard = 'ratings_1.txt'"), os.path.join(scratch, "strict_ok"))
+    assert [tuple(r) for r in ok.collect()] == [("ratings_1.txt", 1, 1, 2, 3.0, 100)]
