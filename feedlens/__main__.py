@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
-    spark-submit --py-files feedlens.zip -m feedlens JOB FOLDER [--out PATH] [--show N]
+    spark-submit --py-files feedlens.zip feedlens/__main__.py JOB FOLDER [--out PATH] [--show N]
+    python -m feedlens JOB FOLDER [--out PATH] [--show N]
 
 The job's result is written as Parquet to PATH (replacing it) or, without
 --out, its first N rows are printed. `--list` prints the job names. The session
