@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs import sql_fragments as q
-from feedlens.jobs.common import job_dir
+from feedlens.jobs.common import job_dir, shared_root
 from feedlens.plans import reviews as plans
 from feedlens.sinks import key, write_lines, write_tsv
 from feedlens.sources import read_table
@@ -209,6 +209,7 @@ def word_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_keywords_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most distinctive words per category by tf times log inverse category frequency."""
+    shared_root(spark)
     toks = plans.tokens(_reviews(spark, folder), _stopwords(spark, folder))
     return plans.category_keywords_tfidf(toks)
 

@@ -188,8 +188,13 @@ def word_polarity(toks: DataFrame, min_total: int = 20) -> DataFrame:
 
 def category_keywords_tfidf(toks: DataFrame, k: int = 10) -> DataFrame:
     """category, rank, word, tf, df, score = tf * ln(C / df); the k best per category."""
-    tf = toks.where(F.col("category").isNotNull()).groupBy("category", "word").agg(
-        F.count(F.lit(1)).alias("tf")
+    # tf is computed once and checkpointed: the category count below would
+    # otherwise tokenise every review a second time.
+    tf = (
+        toks.where(F.col("category").isNotNull())
+        .groupBy("category", "word")
+        .agg(F.count(F.lit(1)).alias("tf"))
+        .checkpoint()
     )
     n_categories = tf.agg(F.countDistinct("category")).scalar()
     df = F.count(F.lit(1)).over(Window.partitionBy("word"))
