@@ -440,11 +440,11 @@ def damped_mean_top_movies(
     """rank, movie_id, title, n, avg_rating, score for the `top` known movies by damped mean.
 
     score = (n * avg + prior * mu) / (n + prior) with mu the mean of all counted
-    ratings. mu is a scalar subquery over the per-movie sums; the top rows come
-    from a bounded top-k, not a global sort.
+    ratings, a scalar subquery with a global aggregate of the rating column; the
+    top rows come from a bounded top-k, not a global sort.
     """
     per = sum_count(ratings, ["movie_id"])
-    mu = per.agg(F.try_divide(F.sum("s"), F.sum("n"))).scalar()
+    mu = ratings.agg(F.avg("rating")).scalar()
     known = per.join(_titles(movies, stripped=False), "movie_id")
     scored = known.select(
         "movie_id",
