@@ -26,6 +26,7 @@ def approx_median_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter words over all review tokens, from bounded per-task counters."""
+    shared_root(spark)
     reviews = read_table(spark, folder, "reviews", ["id", "review", "category", "aspect", "sentiment"])
     return approximate.approx_top_words(reviews, read_table(spark, folder, "stopwords"))
 

@@ -59,7 +59,9 @@ def heavy_hitters(
     summaries = tokens.select(column).mapInPandas(
         _misra_gries(k, column), schema="word string, c long"
     )
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("est_freq"))
+    # The merged counters (at most k rows per task) are checkpointed, so reading
+    # the token total does not stream every token through the counters again.
+    merged = summaries.groupBy("word").agg(F.sum("c").alias("est_freq")).checkpoint()
     n_total = merged.where(F.col("word") == _TOTAL_MARK).select("est_freq").scalar()
     return merged.where(
         (F.col("word") != _TOTAL_MARK) & (F.col("est_freq") >= 0.75 * support * n_total)
