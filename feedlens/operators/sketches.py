@@ -52,7 +52,8 @@ def heavy_hitters(
     With the error bound e = 1 / (k + 1) <= support / 4, every word with a true
     count of at least support * N has an estimate of at least (support - e) * N
     and is reported; a word below support / 2 * N is never reported, since
-    estimates never exceed true counts.
+    estimates never exceed true counts. The merged counters are checkpointed,
+    so the session's checkpoint directory must be set.
     """
     if 1.0 / (k + 1) >= support / 4:
         raise ValueError("k too small for the requested support")
