@@ -60,3 +60,33 @@ def test_yearly_stream_equals_batch(spark, sf001):
     streamed = {r.year: (r.n, round(r.avg_rating, 9)) for r in stream_jobs.streaming_yearly_ratings(spark, sf001).collect()}
     batch = R.yearly_ratings(R.counted(read_table(spark, sf001, "ratings")))
     assert streamed == {r.year: (r.n, round(r.avg_rating, 9)) for r in batch.collect()}
+
+
+def test_daily_counts_upsert_across_deliveries(spark, scratch):
+    base = tempfile.mkdtemp(prefix="daily-", dir=scratch)
+    landing, target, ck = (os.path.join(base, n) for n in ("in", "out", "ck"))
+    day = 86400
+    d0 = 1_600_041_600 - 1_600_041_600 % day
+    # Made-up deliveries: the second updates (day, movie) groups in two months
+    # and adds a new day; the untouched rows of those months must survive.
+    first = [(1, 1, 4.0, d0), (2, 1, 2.0, d0 + 10), (3, 2, 5.0, d0 + 40 * day)]
+    second = [(4, 1, 3.0, d0 + 20), (5, 2, 1.0, d0 + 40 * day + 5), (6, 3, 4.0, d0 + 41 * day)]
+
+    def run():
+        stream = streams.table_stream(spark, landing, "*.parquet", RATING_SCHEMA)
+        streams.run_to_end(streams.start_daily_movie_counts(stream, target, ck))
+        return {
+            (r.day.isoformat(), r.movie_id): (r.n, r.avg_rating)
+            for r in streams.read_daily_movie_counts(spark, target).collect()
+        }
+
+    _land(spark, first, RATING_SCHEMA, landing)
+    assert run()[("2020-09-14", 1)] == (2, 3.0)
+    _land(spark, second, RATING_SCHEMA, landing)
+    got = run()
+    assert got == {
+        ("2020-09-14", 1): (3, 3.0),
+        ("2020-10-24", 2): (2, 3.0),
+        ("2020-10-25", 3): (1, 4.0),
+    }
+    assert run() == got
