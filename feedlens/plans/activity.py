@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.ordered import BUCKET_SECONDS, last_marked, previous_value, running_sums
+from feedlens.operators.ordered import (
+    BUCKET_COLUMN,
+    BUCKET_SECONDS,
+    last_marked,
+    previous_value,
+    running_sums,
+    with_bucket,
+)
 
 # Inactivity (seconds) that ends a rating session.
 SESSION_GAP_SECONDS = 1800
@@ -39,19 +46,28 @@ def user_rating_gaps(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataFra
     """user_id, movie_id, ts, gap_seconds since the user's previous rating (0 for equal times).
 
     The gap only depends on the user's distinct times and how many rows share
-    a time, so it is computed on (user_id, ts) counts and joined back.
+    a time, so it is computed on (user_id, ts) counts and joined back. The facts
+    are shuffled once by (user, time bucket); the counts, the scan and the join
+    back all reuse that partitioning.
     """
-    r = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
-    per_time = r.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("c"))
-    prev = previous_value(per_time, "user_id", "ts", width)
+    r = with_bucket(
+        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts"),
+        "user_id",
+        "ts",
+        width,
+    )
+    per_time = r.groupBy("user_id", BUCKET_COLUMN, "ts").agg(F.count(F.lit(1)).alias("c"))
+    prev = previous_value(per_time, "user_id", "ts", width, keep_bucket=True)
     gaps = prev.select(
         "user_id",
+        BUCKET_COLUMN,
         "ts",
         F.when(F.col("c") >= 2, F.lit(0).cast("bigint"))
         .otherwise(F.col("ts") - F.col("prev_ts"))
         .alias("gap_seconds"),
     )
-    return r.join(gaps, ["user_id", "ts"]).select("user_id", "movie_id", "ts", "gap_seconds")
+    joined = r.join(gaps, ["user_id", BUCKET_COLUMN, "ts"])
+    return joined.select("user_id", "movie_id", "ts", "gap_seconds")
 
 
 def user_sessions(
@@ -62,16 +78,21 @@ def user_sessions(
     A session starts at a time more than `gap` seconds after the user's previous
     rating time. Rows with equal times always share a session.
     """
-    r = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
-    times = r.select("user_id", "ts").distinct()
+    r = with_bucket(
+        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts"),
+        "user_id",
+        "ts",
+        width,
+    )
+    times = r.select("user_id", BUCKET_COLUMN, "ts").distinct()
     prev = previous_value(times, "user_id", "ts", width, keep_bucket=True)
     starts = prev.withColumn(
         "is_start", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > gap)
     ).drop("prev_ts")
-    sessions = last_marked(starts, "user_id", "ts", "is_start", width).select(
-        "user_id", "ts", F.col("marked_ts").alias("session_start")
+    sessions = last_marked(starts, "user_id", "ts", "is_start", width, keep_bucket=True).select(
+        "user_id", BUCKET_COLUMN, "ts", F.col("marked_ts").alias("session_start")
     )
-    tagged = r.join(sessions, ["user_id", "ts"])
+    tagged = r.join(sessions, ["user_id", BUCKET_COLUMN, "ts"])
     return tagged.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n"),
