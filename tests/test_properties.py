@@ -95,3 +95,25 @@ def test_review_tokens_follow_their_rules(spark, texts):
     got = sorted((r.id, r.word) for r in tokens(df, None).collect())
     want = sorted((i, w) for i, t in enumerate(texts) for w in python_tokens(t))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.integers(min_value=0, max_value=60), min_size=50, max_size=600),
+    st.integers(min_value=1, max_value=5),
+)
+def test_heavy_hitter_estimates_stay_within_their_bound(spark, draws, parts):
+    from collections import Counter
+
+    from feedlens.operators.sketches import heavy_hitters
+
+    # Made-up skewed word stream: small numbers are frequent, large ones rare.
+    words = [f"w{min(d, d % 7)}" if d % 3 else f"w{d}" for d in draws]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(parts)
+    k, support = 40, 0.1
+    got = {r.word: r.est_freq for r in heavy_hitters(df, "word", support=support, k=k).collect()}
+    true = Counter(words)
+    n = len(words)
+    for w, est in got.items():
+        assert true[w] - n / (k + 1) <= est <= true[w]
+    assert all(w in got for w, c in true.items() if c >= support * n)
