@@ -6,7 +6,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.jobs import rating_insights, rating_reports, review_jobs
+from feedlens.jobs import (
+    approximate_jobs,
+    data_quality,
+    loading,
+    rating_insights,
+    rating_reports,
+    review_jobs,
+)
 from feedlens.plans import ratings as R
 from feedlens.plans import reviews as X
 from feedlens.sources import read_table
@@ -26,8 +33,17 @@ RELATIONAL_JOBS = [
     rating_insights.damped_mean_top_movies,
     rating_insights.running_movie_mean,
     rating_insights.user_sessions,
+    rating_insights.user_rating_gaps,
+    rating_insights.demographic_rollup,
+    rating_insights.genre_pairs,
     review_jobs.top_aspect_by_sentiment,
     review_jobs.category_keywords_tfidf,
+    review_jobs.exact_duplicate_reviews,
+    review_jobs.aspect_sentiment_cube,
+    data_quality.rating_quality_profile,
+    data_quality.orphan_ratings,
+    loading.movie_title_history,
+    approximate_jobs.near_duplicate_reviews,
 ]
 
 
