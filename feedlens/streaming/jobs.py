@@ -7,8 +7,8 @@ make a replayed micro-batch harmless:
 * append-style outputs are partitioned by micro-batch id and replaced per
   batch, so replaying batch N rewrites exactly batch N's files;
 * aggregate outputs are either rewritten whole (complete mode, small results)
-  or upserted per day partition (update mode), with the checkpointed state
-  holding the running totals.
+  or upserted into the month partitions a micro-batch touches (update mode),
+  with the checkpointed state holding the running totals.
 
 `run_to_end` drives a query with the available-now trigger: it consumes what
 has landed, commits, and stops, which is how a scheduled job runs a stream.
