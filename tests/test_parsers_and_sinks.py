@@ -162,3 +162,23 @@ def test_token_table_round_trip_keeps_raw_labels(spark, scratch):
         key=repr,
     )
     assert read_tokens(spark, os.path.join(scratch, "tokens")).where(F.col("sentiment") == "negative").count() == 0
+
+
+def test_batch_reports_write_headers_rows_and_trailers(spark, data_root):
+    from feedlens.jobs.common import job_dir
+    from feedlens.jobs.rating_reports import directory_reports_batch, rating_reports_batch
+
+    folder = os.path.join(data_root, "sf0.001")
+    sizes = {r.report: r.n_rows for r in rating_reports_batch(spark, folder).collect()}
+    root = job_dir(spark, "rating_reports_batch", folder)
+    for name, n in sizes.items():
+        lines = _read_lines(os.path.join(root, name, "report"))
+        assert "|" in lines[0] and lines[0].split("|")[0] in ("MovieID", "Genre", "Occupation", "Year")
+        extra = 1 if name == "movie_ratings" and lines[-1].startswith("TOP_MOVIE(") else 0
+        assert len(lines) == n + 1 + extra
+    sizes = {r.report: r.n_rows for r in directory_reports_batch(spark, folder).collect()}
+    root = job_dir(spark, "directory_reports_batch", folder)
+    for name, n in sizes.items():
+        lines = _read_lines(os.path.join(root, name, "report"))
+        body = [ln for ln in lines if ln and "is the highest rated movie" not in ln]
+        assert len(body) == n
