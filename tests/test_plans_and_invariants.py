@@ -107,3 +107,19 @@ def test_category_and_aspect_totals_agree(spark, sf001):
     c = X.label_counts(reviews, "category").agg(F.sum("total")).first()[0]
     a = X.label_counts(reviews, "aspect").agg(F.sum("total")).first()[0]
     assert c == a
+
+
+def test_rollup_levels_and_cube_subsets_add_up(spark, sf001):
+    ratings = R.counted(read_table(spark, sf001, "ratings"))
+    total = ratings.count()
+    rollup = R.demographic_rollup(
+        ratings, read_table(spark, sf001, "users"), read_table(spark, sf001, "occupations")
+    )
+    per_level = {r.level: r.s for r in rollup.groupBy("level").agg(F.sum("n").alias("s")).collect()}
+    assert per_level == {0: total, 1: total, 2: total, 3: total}
+
+    reviews = read_table(spark, sf001, "reviews")
+    rows = reviews.count()
+    cube = X.aspect_sentiment_cube(reviews)
+    sums = cube.groupBy("by_category", "by_aspect", "by_sentiment").agg(F.sum("total").alias("s")).collect()
+    assert len(sums) == 8 and all(r.s == rows for r in sums)
