@@ -231,3 +231,37 @@ def test_pairs_give_the_same_answers_as_rows(ratings, users, movies):
         a = sorted((tuple(x) for x in plan(ratings).collect()), key=repr)
         b = sorted((tuple(x) for x in plan(pairs).collect()), key=repr)
         assert a == b
+
+
+def test_dimensions_tidy_dirty_rows(spark):
+    from feedlens.sources import movies_dimension, users_dimension
+
+    # Made-up dimension rows with the dirty forms of real catalogue exports.
+    movies = spark.createDataFrame(
+        [
+            (1, "Harbor, The (1999)  ", " Drama| Action|", 1),
+            (2, "No Year", None, 2),
+            (3, "Twice (2001)", "Drama|drama|Drama", 3),
+            (4, "Nothing (1950)", "(no genres listed)", 4),
+            (2, "No Year Again", "", 9),
+        ],
+        "movie_id bigint, title string, genres string, line_no bigint",
+    )
+    got = {r.movie_id: (r.title, r.genres, r.release_year) for r in movies_dimension(movies).collect()}
+    assert got == {
+        1: ("Harbor, The (1999)", ["Drama", "Action"], 1999),
+        2: ("No Year Again", [], None),
+        3: ("Twice (2001)", ["Drama", "drama", "Drama"], 2001),
+        4: ("Nothing (1950)", ["(no genres listed)"], 1950),
+    }
+    users = spark.createDataFrame(
+        [(1, " f", 18, 1, " 00501", 1), (2, "X", None, 99, None, 2), (3, "m", 51, None, "12345-6789", 3)],
+        "user_id bigint, gender string, age int, occupation_id bigint, zip string, line_no bigint",
+    )
+    occupations = spark.createDataFrame([(1, "Baker", 1), (1, "Chef", 2)], "occupation_id bigint, occupation string, line_no bigint")
+    got = {r.user_id: tuple(r)[1:] for r in users_dimension(users, occupations).collect()}
+    assert got == {
+        1: ("F", 18, "0-18", 1, "Chef", "00501"),
+        2: (None, None, None, 99, None, None),
+        3: ("M", 51, "51+", None, None, "12345-6789"),
+    }
