@@ -117,3 +117,18 @@ def test_heavy_hitter_estimates_stay_within_their_bound(spark, draws, parts):
     for w, est in got.items():
         assert true[w] - n / (k + 1) <= est <= true[w]
     assert all(w in got for w, c in true.items() if c >= support * n)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 6), st.text(alphabet="abc", max_size=3)), min_size=1, max_size=40))
+def test_latest_rows_keep_each_ids_last_line(spark, rows):
+    from feedlens.sources import latest_rows
+
+    # Made-up dimension lines: the list position is the line number.
+    data = [(k, v, i + 1) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, v string, line_no long")
+    want = {}
+    for k, v, line in data:
+        want[k] = (v, line)
+    got = {r.id: (r.v, r.line_no) for r in latest_rows(df, "id").collect()}
+    assert got == want
