@@ -75,7 +75,9 @@ def _with_segment(keys: DataFrame, segments: DataFrame) -> DataFrame:
     rows = rows.select("key", *[c for c in rows.columns if c != "key"]).unionAll(borders)
     rows = rows.withColumn("is_key", F.col("mark").isNull())
     part = F.spark_partition_id().alias("part")
-    rows = stored(rows.repartitionByRange("key", "is_key").select("*", part), "sorted-urls")
+    # The other columns part rows that share a key, of which one host can have many.
+    rows = rows.repartitionByRange("key", "is_key", *[c for c in keys.columns if c != "key"])
+    rows = stored(rows.select("*", part), "sorted-urls")
     latest = F.max(F.when(~F.col("is_key"), F.struct("key", "mark")))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     left = rows.groupBy("part").agg(latest["mark"].alias("latest"))
