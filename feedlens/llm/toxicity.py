@@ -97,7 +97,7 @@ def learn_toxicity(
     `docs` has doc_id and text and holds all documents to learn from, `toxic` the
     doc_id of those confirmed. The other documents count as unlabelled. `prior` is
     the share of toxic documents in general. Without confirmed documents there is
-    nothing to learn, and every text scores 0.
+    nothing to learn, and no text counts as toxic.
     """
     confirmed = toxic.select("doc_id").where("doc_id is not null").distinct()
     others = docs.select("doc_id").join(confirmed, "doc_id", "left_anti")
@@ -125,7 +125,8 @@ def learn_toxicity(
         text = np.repeat(np.arange(len(has)), [len(h) for h in has])
         found = np.concatenate([*has, np.zeros(0, np.int32)]).astype(np.int64)
         chosen, weights, bias = _train(text, found, sample["toxic"].to_numpy(), prior)
-        return pa.table({"classes": [chosen.tolist()], "weights": [weights.tolist()], "bias": [bias]})
+        lists = pa.array([chosen.tolist()], pa.list_(pa.int64())), pa.array([weights.tolist()], pa.list_(pa.float64()))
+        return pa.table([*lists, pa.array([bias])], ["classes", "weights", "bias"])
 
     # The samples have a fixed greatest size, so every task can hold them.
     drawn = docs.select("doc_id", "text").join(F.broadcast(samples), "doc_id").select("text", "member", "toxic")
