@@ -22,9 +22,9 @@ from feedlens.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents most of which is in one of the languages that the corpus names."""
+    """Drop documents without a language: null, empty or without any letter. Mixed ones stay."""
     judged = identify_languages(docs, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
