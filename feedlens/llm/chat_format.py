@@ -58,10 +58,12 @@ def ranked_paths(messages: DataFrame, branches: int) -> DataFrame:
             "tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
             F.col("score").alias("more"), F.col("turn").alias("turns"),
         )
-        step = step.join(above, up, "left").select(
-            *here, F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("turn") + F.coalesce("turns", F.lit(0))).alias("turn"),
+        # Messages that have reached their root only wait.
+        climbing = step.where("up is not null").join(above, up).select(
+            *here, F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("turn") + F.col("turns")).alias("turn"),
         )
+        step = step.where("up is null").unionByName(climbing)
         levels.append(stored(step, "replies"))
     answered = levels[0].where("up is not null").select("tree_id", F.col("up").alias("node_id")).distinct()
     leaves = levels[-1].where("up is null").join(answered, here, "left_anti")
