@@ -11,10 +11,10 @@ CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Spaces and tabs around labels and list items.
 BLANK_EDGES = r"^[ \t]+|[ \t]+$"
 # An integer: optional sign, digits, leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal numeral: optional sign, digits, optional fraction; no NaN,
 # infinity or exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -102,5 +102,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rating_stream_ingest": stream_jobs.rating_stream_ingest,
     "streaming_yearly_ratings": stream_jobs.streaming_yearly_ratings,
     "streaming_daily_movie_counts": stream_jobs.streaming_daily_movie_counts,
-    "watermarked_hourly_counts": stream_jobs.watermarked_hourly_counts,
+    "late_rating_watermark_counts": stream_jobs.late_rating_watermark_counts,
+    "occupation_age_matrix": rating_insights.occupation_age_matrix,
+    "genre_share_by_year": rating_insights.genre_share_by_year,
+    "shard_arrival_latency": data_quality.shard_arrival_latency,
+    "aspect_pair_cooccurrence": review_jobs.aspect_pair_cooccurrence,
 }

@@ -31,6 +31,11 @@ def duplicate_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rating_rows(read_table(spark, folder, "ratings"))
 
 
+def shard_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the delay between rating and arrival per shard, to size watermarks."""
+    return quality.shard_arrival_latency(read_table(spark, folder, "ratings", ["shard", "ts", "arrived_at"]))
+
+
 # ---------------------------------------------------------------- result SQL
 
 RATING_QUALITY_PROFILE_SQL = """
@@ -57,3 +62,13 @@ DUPLICATE_RATING_ROWS_SQL = """
 SELECT user_id, movie_id, rating, ts, shard, arrived_at, count(*) AS copies
 FROM ratings GROUP BY ALL HAVING count(*) > 1
 """
+
+SHARD_ARRIVAL_LATENCY_SQL = """
+WITH delays AS (
+  SELECT shard, epoch_us(arrived_at) - ts * 1000000 AS delay FROM ratings WHERE ts IS NOT NULL
+)
+SELECT shard, count(*) AS n, quantile_disc(delay, 0.5) / 3.6e9 AS p50_hours,
+       quantile_disc(delay, 0.9) / 3.6e9 AS p90_hours, quantile_disc(delay, 0.95) / 3.6e9 AS p95_hours,
+       quantile_disc(delay, 0.99) / 3.6e9 AS p99_hours, max(delay) / 3.6e9 AS max_hours
+FROM delays GROUP BY 1
+"""

@@ -59,6 +59,18 @@ def occupation_genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return plans.occupation_genre_ratings(_counted(spark, folder), movies, users, occ)
 
 
+def occupation_age_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count per rater occupation and age band, to see which groups rate harshly."""
+    users, occ = _read(spark, folder, "users", "occupations")
+    return plans.occupation_age_matrix(_counted(spark, folder), users, occ)
+
+
+def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of a year's ratings, to follow shifts in taste."""
+    (movies,) = _read(spark, folder, "movies")
+    return plans.genre_share_by_year(_counted(spark, folder), movies)
+
+
 def zip_prefix_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, count and raters per three-digit postal prefix."""
     (users,) = _read(spark, folder, "users")
@@ -367,3 +379,20 @@ r AS (SELECT m1 AS movie_id, m2 AS other_movie_id, dot / (sqrt(qa) * sqrt(qb)) A
              row_number() OVER (PARTITION BY m1 ORDER BY dot / (sqrt(qa) * sqrt(qb)) DESC, m2) AS rank FROM p)
 SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_movie_id, similarity, common_users FROM r WHERE rank <= 10
 """
+
+OCCUPATION_AGE_MATRIX_SQL = f"""
+WITH {_C}, {q.CURRENT_USERS}, {q.CURRENT_OCCUPATIONS}
+SELECT o.occupation, {q.age_band('u.age')} AS age_band, avg(r.rating) AS avg_rating, count(*) AS n
+FROM counted r LEFT JOIN cur_users u USING (user_id)
+LEFT JOIN cur_occ o ON o.occupation_id = u.occupation_id
+GROUP BY 1, 2
+"""
+
+GENRE_SHARE_BY_YEAR_SQL = f"""
+WITH {_C}, {q.CURRENT_MOVIES}, {q.MOVIE_GENRES},
+pairs AS (
+  SELECT {q.utc_year('r.ts')} AS year, g.genre, count(*) AS n
+  FROM counted r JOIN movie_genre g USING (movie_id) GROUP BY 1, 2
+)
+SELECT year, genre, n, n / sum(n) OVER (PARTITION BY year) AS share FROM pairs
+"""

@@ -25,11 +25,8 @@ from feedlens.plans import ratings as plans
 from feedlens.sinks import fmt_number, fmt_text, key, write_lines
 from feedlens.sources import parse_lenient, read_table
 
-# Sentence after the best title in the title report's trailer.
-TOP_TITLE_SENTENCE = (
-    "is the highest rated movie with an average rating of %.2f "
-    "among movies with at least {min_count} ratings."
-)
+# What follows the best title in the title report's trailer.
+TOP_TITLE_SENTENCE = "Best mean of all titles with {min_count} or more ratings: %.2f"
 # Headers of the pipe-separated shard reports.
 MOVIE_HEADER = "MovieID|Title|AvgRating|Count"
 GENRE_HEADER = "Genre|AvgRating|Count"

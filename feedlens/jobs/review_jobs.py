@@ -8,7 +8,7 @@ splits on LF only, so a CR kept inside a raw label survives the round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs import sql_fragments as q
@@ -28,14 +28,33 @@ def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stopwords", ["word"])
 
 
+# How stored labels write the characters that part fields and rows, and the backslash
+# itself, which is read back last. An empty label is `\\e`, an empty field NULL.
+STORED_CHARACTERS = [("\t", "\\t"), ("\n", "\\n"), ("\\", "\\s")]
+EMPTY_LABEL = "\\e"
+
+
+def _stored_label(c: str) -> Column:
+    text = F.col(c)
+    for character, code in reversed(STORED_CHARACTERS):
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return F.when(F.col(c) == "", EMPTY_LABEL).otherwise(text).alias(c)
+
+
+def _read_label(stored: Column) -> Column:
+    text = stored
+    for character, code in STORED_CHARACTERS:
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return F.when(stored == EMPTY_LABEL, "").when(stored != "", text)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored token table back: id, word, category, aspect, sentiment (empty -> NULL)."""
+    """Read a stored token table back: id, word, category, aspect, sentiment, as they were."""
     lines = spark.read.option("lineSep", "\n").text(path)
     f = F.split(F.col("value"), "\t", -1)
 
     def field(i: int):
-        v = F.get(f, i)
-        return F.when(v != "", v)
+        return _read_label(F.get(f, i))
 
     return lines.select(
         field(0).try_cast("bigint").alias("id"),
@@ -48,7 +67,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def store_tokens(reviews: DataFrame, stopwords: DataFrame, path: str) -> DataFrame:
     """Tokenise, drop stopwords, store the tokens as TSV at `path` and return the stored table."""
-    write_tsv(plans.tokens(reviews, stopwords), path, columns=TOKEN_COLUMNS)
+    labels = [_stored_label(c) for c in TOKEN_COLUMNS[1:]]
+    write_tsv(plans.tokens(reviews, stopwords).select("id", *labels), path, columns=TOKEN_COLUMNS)
     return read_tokens(reviews.sparkSession, path)
 
 
@@ -201,6 +221,11 @@ def exact_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return plans.exact_duplicate_reviews(_reviews(spark, folder))
 
 
+def aspect_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two aspects are labelled on the same review, and how often their sentiments agree."""
+    return plans.aspect_pair_cooccurrence(_reviews(spark, folder))
+
+
 def word_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Positive, negative and neutral counts and polarity of frequent words."""
     toks = plans.tokens(_reviews(spark, folder), _stopwords(spark, folder))
@@ -375,3 +400,20 @@ SELECT category, count(*) AS n_tokens,
        count(*) FILTER (WHERE word IN (SELECT word FROM stop_list)) / count(*) AS share
 FROM all_tokens GROUP BY category
 """
+
+ASPECT_PAIR_COOCCURRENCE_SQL = f"""
+WITH each AS (
+  SELECT id, aspect, list_distinct(list({q.norm_label('sentiment')}) FILTER (WHERE sentiment IS NOT NULL)) AS s
+  FROM reviews WHERE id IS NOT NULL AND aspect IS NOT NULL GROUP BY 1, 2
+),
+pairs AS (
+  SELECT a.aspect AS aspect_a, b.aspect AS aspect_b,
+         coalesce(len(a.s), 0) > 0 AND coalesce(len(b.s), 0) > 0 AS compared,
+         len(list_distinct(list_concat(a.s, b.s))) = 1 AS same
+  FROM each a JOIN each b ON a.id = b.id AND a.aspect < b.aspect
+)
+SELECT aspect_a, aspect_b, count(*) AS n_reviews, count(*) FILTER (WHERE compared) AS n_compared,
+       count(*) FILTER (WHERE compared AND same) AS n_agree,
+       count(*) FILTER (WHERE compared AND same) / nullif(count(*) FILTER (WHERE compared), 0) AS agreement
+FROM pairs GROUP BY 1, 2
+"""

@@ -18,8 +18,10 @@ from feedlens.streaming import jobs as streams
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    return streams.table_stream(spark, folder, f"{name}.parquet", schema)
+    """The table as a stream, whether it is one file or a folder of files."""
+    path = table_path(folder, name)
+    # A stream takes a single file only by a pattern, so the last letter becomes one.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def rating_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,20 +58,10 @@ def streaming_daily_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_daily_movie_counts(spark, f"{out}/daily")
 
 
-RATING_SCHEMA = (
-    "user_id bigint, movie_id bigint, rating double, ts bigint, shard int, arrived_at timestamp"
-)
-
-
-def watermarked_hourly_counts(spark: SparkSession, landing: str) -> DataFrame:
-    """Hourly rating counts with a one-day watermark over rating files landing in a folder.
-
-    Every Parquet file in `landing` is a delivery of rating rows; files are
-    consumed one per micro-batch in landing order, so the watermark advances as
-    deliveries arrive and ratings that arrive too late are dropped.
-    """
-    out = job_dir(spark, "watermarked_hourly_counts", landing)
-    stream = streams.table_stream(spark, landing, "*.parquet", RATING_SCHEMA, max_files=1)
+def late_rating_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rating counts without the ratings that arrive a day or more after their hour."""
+    out = job_dir(spark, "late_rating_watermark_counts", folder)
+    stream = _stream(spark, folder, "ratings")
     query = streams.start_watermarked_hourly_counts(stream, f"{out}/hourly", f"{out}/checkpoint")
     streams.run_to_end(query)
     return streams.read_hourly_counts(spark, f"{out}/hourly")

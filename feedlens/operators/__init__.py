@@ -1,9 +1,7 @@
 """Reusable table operators: lookups, mergeable statistics, rankings, sketches."""
 
 from feedlens.operators.relational import (
-    BROADCAST_MAX_ROWS,
     best_row,
-    broadcast_if_small,
     count_by,
     lookup,
     mean_of,
@@ -16,9 +14,7 @@ from feedlens.operators.relational import (
 )
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
     "best_row",
-    "broadcast_if_small",
     "count_by",
     "lookup",
     "mean_of",

@@ -17,20 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count hinted for broadcast by `broadcast_if_small`.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap on a large
-    table; beyond the bound the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def sum_count(
     df: DataFrame, keys: Sequence[str | Column], value: str = "rating"
 ) -> DataFrame:

@@ -172,3 +172,25 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
         .agg(best.alias("_b"))
         .select("user_id", "movie_id", "_b.rating", "_b.ts", "_b.arrived_at")
     )
+
+
+DELAY_PERCENTILES = (50, 90, 95, 99)
+
+
+def shard_arrival_latency(ratings: DataFrame) -> DataFrame:
+    """shard, n, p50_hours to p99_hours, max_hours of the delay from rating to arrival.
+
+    Percentiles are exact: delays are counted by value, and the counts are summed in
+    order by ranges, so a shard with most of the rows is not sorted in one task.
+    """
+    delay = F.unix_micros("arrived_at") - F.col("ts") * 1_000_000
+    counted = ratings.where(F.col("ts").isNotNull()).groupBy("shard", delay.alias("delay")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    totals = counted.groupBy("shard").agg(F.sum("rows").alias("n"), (F.max("delay") / 3.6e9).alias("max_hours"))
+    so_far = running_sums(counted.where(F.col("delay").isNotNull()), "shard", "delay", ["rows"], width=60_000_000)
+    reached = so_far.join(totals, "shard").groupBy("shard", "n", "max_hours").agg(*[
+        (F.min(F.when(100 * F.col("running_rows") >= p * F.col("n"), F.col("delay"))) / 3.6e9).alias(f"p{p}_hours")
+        for p in DELAY_PERCENTILES
+    ])
+    return reached.select("shard", "n", *[f"p{p}_hours" for p in DELAY_PERCENTILES], "max_hours")

@@ -27,7 +27,6 @@ from feedlens.functions import (
 from feedlens.functions.labels import AGE_BOUNDS, AGE_LABELS, WIDE_AGE_LABELS
 from feedlens.operators.relational import (
     best_row,
-    broadcast_if_small,
     lookup,
     segment_stats,
     mean_of,
@@ -218,7 +217,7 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_occupations(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """user_id, occupation name (NULL for a NULL or unknown id)."""
-    occ = broadcast_if_small(current_occupations(occupations))
+    occ = current_occupations(occupations)
     return _user_attribute(users, "occupation_id").select("user_id", "occupation_id").join(
         occ, "occupation_id", "left"
     ).select("user_id", "occupation")
@@ -539,7 +538,7 @@ def demographic_rollup(
     Ratings are summed per user before the user attributes join, so the rollup
     runs over one row per rating user.
     """
-    occ = broadcast_if_small(current_occupations(occupations))
+    occ = current_occupations(occupations)
     attrs = current_users(users, ("gender", "age", "occupation_id")).join(occ, "occupation_id", "left").select(
         "user_id",
         tidy_gender("gender").alias("gender"),
@@ -564,3 +563,19 @@ def demographic_rollup(
         mean_of().alias("avg_rating"),
         F.col("n").cast("bigint"),
     )
+
+
+def occupation_age_matrix(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """occupation, age_band, avg_rating, n; unknown attributes form NULL groups."""
+    attrs = current_users(users, ("age", "occupation_id")).join(
+        current_occupations(occupations), "occupation_id", "left"
+    ).select("user_id", "occupation", age_band("age").alias("age_band"))
+    per_user = sum_count(ratings, ["user_id"]).join(attrs, "user_id", "left")
+    return _stats(merge_sum_count(per_user, ["occupation", "age_band"]), "occupation", "age_band")
+
+
+def genre_share_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """year, genre, n, share: each genre's part of a UTC year's (rating, genre item) pairs."""
+    pairs = genre_year_ratings(ratings, movies)
+    all_of_year = F.sum("n").over(Window.partitionBy("year"))
+    return pairs.select("year", "genre", "n", (F.col("n") / all_of_year).alias("share"))

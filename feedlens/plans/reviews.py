@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import normalise_label, normalise_spacing, review_tokens
-from feedlens.operators.relational import broadcast_if_small, count_by, top_k_per_group
+from feedlens.operators.relational import count_by, top_k_per_group
 from feedlens.sources.dimensions import stopword_list
 
 SENTIMENTS = ("positive", "negative", "neutral")
@@ -45,7 +45,7 @@ def tokens(
     t = reviews.select(*carry, F.explode(review_tokens("review")).alias("word")).select(*cols)
     if stopwords is None:
         return t
-    stop = broadcast_if_small(stopword_list(stopwords))
+    stop = stopword_list(stopwords)
     return t.join(stop, "word", "left_anti").select(*cols)
 
 
@@ -247,10 +247,27 @@ def vocabulary_by_category(toks: DataFrame) -> DataFrame:
 def stopword_share(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """category, n_tokens, n_stop, share of tokens that are stopwords."""
     all_tokens = tokens(reviews, None)
-    stop = broadcast_if_small(stopword_list(stopwords)).withColumn("is_stop", F.lit(True))
+    stop = stopword_list(stopwords).withColumn("is_stop", F.lit(True))
     flagged = all_tokens.join(stop, "word", "left")
     out = flagged.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_tokens"), F.count("is_stop").alias("n_stop")
     )
     return out.select("category", "n_tokens", "n_stop", (F.col("n_stop") / F.col("n_tokens")).alias("share"))
 
+
+def aspect_pair_cooccurrence(reviews: DataFrame) -> DataFrame:
+    """aspect_a, aspect_b, n_reviews, n_compared, n_agree, agreement of aspects on one review.
+
+    Two aspects agree on a review if all their sentiments there are the same.
+    """
+    labelled = reviews.where(F.col("id").isNotNull() & F.col("aspect").isNotNull())
+    each = labelled.groupBy("id", "aspect").agg(F.collect_set(normalise_label("sentiment")).alias("s"))
+    first = each.select("id", F.col("aspect").alias("aspect_a"), F.col("s").alias("a"))
+    second = each.select("id", F.col("aspect").alias("aspect_b"), F.col("s").alias("b"))
+    both = first.join(second, "id").where("aspect_a < aspect_b")
+    compared = (F.size("a") > 0) & (F.size("b") > 0)
+    agree = compared & (F.size(F.array_union("a", "b")) == 1)
+    counts = both.groupBy("aspect_a", "aspect_b").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(compared).alias("n_compared"), F.count_if(agree).alias("n_agree")
+    )
+    return counts.withColumn("agreement", F.try_divide("n_agree", "n_compared"))

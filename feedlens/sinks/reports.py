@@ -45,7 +45,7 @@ def key(value: Column | str, descending: bool = False, nulls_first: bool | None
 def fmt_number(c: Column | str, decimals: int, null: str = "null") -> Column:
     """`%.<d>f` of a number with half-up rounding; NULL prints as `null`."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.format_string(f"%.{decimals}f", c), F.lit(null))
+    return F.when(c.isNull(), null).otherwise(F.format_string(f"%.{decimals}f", c))
 
 
 def fmt_text(c: Column | str, null: str = "null") -> Column:

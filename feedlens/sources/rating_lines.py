@@ -83,7 +83,7 @@ def classify_strict(lines: DataFrame) -> DataFrame:
     """
     shards = lines.where(F.col("shard").startswith(RATING_SHARD_PREFIX))
     line = F.col("line")
-    fields = F.split(F.regexp_replace(line, ",+$", ""), ",")
+    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",")
     user, movie, rating, ts = (_field(fields, i) for i in range(4))
     user_id, movie_id, ts_val = to_bigint(user), to_bigint(movie), to_bigint(ts)
     reason = (

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from feedlens.sources.stored import read_if_present
 from feedlens.functions import utc_date, utc_year
 from feedlens.sources.rating_lines import classify_strict, quarantine, valid_ratings
 
@@ -83,12 +83,12 @@ def start_rating_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The typed ratings table written by the ingest stream (empty before the first batch)."""
-    try:
-        return spark.read.parquet(target).select(*LOADED_COLUMNS)
-    except AnalysisException:
+    loaded = read_if_present(spark, target)
+    if loaded is None:
         return spark.createDataFrame(
             [], "shard string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
         )
+    return loaded.select(*LOADED_COLUMNS)
 
 
 # ---------------------------------------------------------------- aggregates
@@ -131,18 +131,16 @@ def upsert_partitions(
     """
     spark = batch.sparkSession
     merged = batch
-    try:
-        existing = spark.read.parquet(target).select(*batch.columns)
+    existing = read_if_present(spark, target)
+    if existing is not None:
         touched = batch.select(partition).distinct()
-        kept = existing.join(touched, partition, "left_semi").join(
+        kept = existing.select(*batch.columns).join(touched, partition, "left_semi").join(
             batch.select(*keys), keys, "left_anti"
         )
         merged = kept.unionByName(batch)
-    except AnalysisException:
-        pass
     (
         merged.checkpoint()
-        .repartition(partition)
+        .repartition(partition, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -188,19 +186,24 @@ def read_daily_movie_counts(spark: SparkSession, target: str) -> DataFrame:
 
 # Watermark delay and window of the late-rating counts.
 WATERMARK_DELAY = "1 day"
+LATE_SECONDS = 86_400
 COUNT_WINDOW = "1 hour"
 
 
 def start_watermarked_hourly_counts(
     ratings: DataFrame, target: str, checkpoint: str
 ) -> StreamingQuery:
-    """Count ratings per hour of event time with a one-day watermark, append mode.
+    """Count ratings per hour of event time, without those that arrive too late.
 
-    The watermark trails the latest event time seen by a day. Spark drops a
-    rating whose hour ended before the watermark of the previous micro-batch;
-    an hour's count is emitted once the watermark passes the end of the hour.
+    A rating is too late if its hour had ended a day or more before it arrived. That
+    depends on the rating alone, so the counts are the same however the input is
+    split into files. The watermark trails the latest event time by the same day; it
+    tells when an hour is complete and can be emitted, and drops nothing further as
+    long as files land in the order of arrival.
     """
-    events = ratings.where(F.col("ts").isNotNull()).select(
+    hour_end = (F.floor(F.col("ts") / 3600) + 1) * 3600
+    in_time = F.unix_micros("arrived_at") < (hour_end + LATE_SECONDS) * 1_000_000
+    events = ratings.where(F.col("ts").isNotNull() & F.coalesce(in_time, F.lit(True))).select(
         F.timestamp_seconds("ts").alias("event_time")
     )
     counts = (
@@ -228,7 +231,7 @@ def start_watermarked_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """hour_start_ts (epoch seconds), hour_start, n of the emitted hourly counts."""
-    try:
-        return spark.read.parquet(target).select("hour_start_ts", "hour_start", "n")
-    except AnalysisException:
+    counts = read_if_present(spark, target)
+    if counts is None:
         return spark.createDataFrame([], "hour_start_ts bigint, hour_start timestamp, n bigint")
+    return counts.select("hour_start_ts", "hour_start", "n")

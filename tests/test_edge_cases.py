@@ -11,10 +11,14 @@ empty text. All rows are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from feedlens.functions.parsing import is_integer_text
+from feedlens.jobs import loading, review_jobs
 from feedlens.plans import ratings as R
 from feedlens.plans import reviews as X
+from feedlens.sinks import fmt_number
 
 
 @pytest.fixture(scope="module")
@@ -265,3 +269,25 @@ def test_dimensions_tidy_dirty_rows(spark):
         2: (None, None, None, 99, None, None),
         3: ("M", 51, "51+", None, None, "12345-6789"),
     }
+
+
+def test_stored_tokens_keep_every_label(spark, scratch):
+    labels = [None, "", "a\tb", "a\nb", "\\t", "\\e", "\\", "plain", "\\s\\n"]  # made up to look like the format
+    reviews = spark.createDataFrame([(i, "word", x, x, x) for i, x in enumerate(labels)], "id long, review string, category string, aspect string, sentiment string")
+    stored = review_jobs.store_tokens(reviews, spark.createDataFrame([], "word string"), f"{scratch}/labels")
+    assert {r.id: r.category for r in stored.collect()} == dict(enumerate(labels))
+
+
+def test_missing_numbers_and_line_ends(spark):
+    row = spark.createDataFrame([(None, "12\r", "12\n")], "x double, cr string, lf string")
+    got = row.select(fmt_number("x", 2, "NA"), is_integer_text(F.col("cr")), is_integer_text(F.col("lf"))).first()
+    assert tuple(got) == ("NA", False, False)
+
+
+def test_a_table_that_cannot_be_merged_is_left_alone(spark, scratch):
+    target = f"{scratch}/current"
+    spark.createDataFrame([(1, 2, 3.0)], "user_id long, movie_id long, rating double").write.parquet(target)
+    batch = spark.createDataFrame([(1, 2, 4.0, 5)], "user_id long, movie_id long, rating double, ts long").selectExpr("*", "timestamp_seconds(9) arrived_at")
+    with pytest.raises(AnalysisException):
+        loading.merge_current_ratings(spark, batch, target)
+    assert spark.read.parquet(target).count() == 1

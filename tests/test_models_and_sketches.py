@@ -6,9 +6,10 @@ import collections
 
 from pyspark.sql import functions as F
 
-from conftest import duck_rows
 from feedlens.jobs import approximate_jobs, model_jobs
 from feedlens.operators.sketches import heavy_hitters
+from feedlens.plans import models
+from result_rows import duck_rows
 
 
 def test_distinct_rater_estimates_within_bounds(spark, sf001):
@@ -102,3 +103,21 @@ def test_recommendations_exclude_rated_movies(spark, sf001):
     rated = spark.read.parquet(f"{sf001}/ratings.parquet").where("rating IS NOT NULL").select("user_id", "movie_id")
     assert recs.join(rated, ["user_id", "movie_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+
+
+def test_every_review_has_topics_and_vocabularies_part(spark):
+    # Made-up reviews about two things, each with words of its own.
+    rows = [(i, ("pool swim towel water" if i % 2 else "bread cheese coffee juice") + f" rare{i}") for i in range(80)]
+    rows += [(900, ""), (901, None), (902, "...")]
+    reviews = spark.createDataFrame(rows, "id long, review string")
+    got = {r.id: r for r in models.review_topic_mixture(reviews, spark.createDataFrame([], "word string"), k=2).collect()}
+    assert set(got) == {i for i, _ in rows}
+    assert all(got[i].topic_weights == [0.5, 0.5] for i in (900, 901, 902))
+    assert {got[i].topic for i in range(0, 80, 2)} != {got[i].topic for i in range(1, 80, 2)}
+
+
+def test_recommended_movies_exist_and_are_unrated(spark, sf001):
+    recommended = model_jobs.movie_recommendations(spark, sf001)
+    pairs = recommended.select("user_id", "movie_id")
+    assert pairs.join(spark.read.parquet(f"{sf001}/movies.parquet"), "movie_id", "left_anti").count() == 0
+    assert pairs.join(spark.read.parquet(f"{sf001}/ratings.parquet").where("rating is not null"), ["user_id", "movie_id"], "left_semi").count() == 0

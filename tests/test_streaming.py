@@ -33,23 +33,36 @@ def test_ingest_restarts_without_duplicates(spark, scratch):
     assert spark.read.parquet(quar).count() == 1
 
 
-def test_watermark_drops_ratings_that_arrive_too_late(spark, scratch):
-    base = tempfile.mkdtemp(prefix="late-", dir=scratch)
-    landing, target, ck = (os.path.join(base, n) for n in ("in", "out", "ck"))
-    day = 86400
-    t0 = 1_600_000_000 - 1_600_000_000 % 3600
-    # Made-up ratings in three drops; the last holds one row two days behind.
-    # Spark drops a row that is late against the previous batch's watermark,
-    # so the late row comes two drops after the watermark passed it.
-    _land(spark, [(1, 1, 4.0, t0), (2, 1, 4.0, t0 + 3 * day)], RATING_SCHEMA, landing)
-    _land(spark, [(4, 1, 4.0, t0 + 3 * day + 10), (5, 1, 4.0, t0 + 6 * day)], RATING_SCHEMA, landing)
-    _land(spark, [(3, 1, 4.0, t0 + day)], RATING_SCHEMA, landing)
-    stream = streams.table_stream(spark, landing, "*.parquet", RATING_SCHEMA, max_files=1)
-    streams.run_to_end(streams.start_watermarked_hourly_counts(stream, target, ck))
-    got = {r.hour_start_ts: r.n for r in streams.read_hourly_counts(spark, target).collect()}
-    assert got[t0] == 1
-    assert t0 + day not in got
-    assert got[t0 + 3 * day] == 2
+def test_late_ratings_are_dropped_however_files_are_split(spark, scratch):
+    from feedlens.jobs import stream_jobs
+
+    day, t0 = 86400, 1_600_000_000 - 1_600_000_000 % 3600
+    # Made-up ratings: time, and seconds until they arrive.
+    given = [(t0, 5), (t0 + 10, day + 3589), (t0 + 10, day + 3590), (t0 + day, 9 * day), (t0 + 2 * day, 1), (t0 + 30 * day, 0)]
+    rows = sorted(((t + late, t) for t, late in given))
+    schema = "user_id bigint, movie_id bigint, rating double, ts bigint, shard int, arrived_at timestamp"
+    results = []
+    for files in (1, len(rows)):
+        folder = tempfile.mkdtemp(prefix="late-", dir=scratch)
+        for part in [rows] if files == 1 else [[r] for r in rows]:
+            drop = spark.createDataFrame(part, "a long, ts long").selectExpr(
+                "1L user_id", "1L movie_id", "4.0D rating", "ts", "1 shard", "timestamp_seconds(a) arrived_at"
+            )
+            _land(spark, [tuple(r) for r in drop.collect()], schema, f"{folder}/ratings.parquet")
+        got = stream_jobs.late_rating_watermark_counts(spark, folder)
+        results.append({r.hour_start_ts: r.n for r in got.collect()})
+    assert results == [{t0: 2, t0 + 2 * day: 1}] * 2
+
+
+def test_streams_read_a_table_of_several_files(spark, sf001, scratch):
+    from feedlens.jobs import stream_jobs
+
+    folder = tempfile.mkdtemp(prefix="files-", dir=scratch)
+    for name in ("ratings", "rating_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (stream_jobs.rating_stream_ingest, stream_jobs.streaming_daily_movie_counts):
+        rows = job(spark, folder).count()
+        assert rows > 0 and rows == job(spark, sf001).count() == job(spark, folder).count()
 
 
 def test_yearly_stream_equals_batch(spark, sf001):
