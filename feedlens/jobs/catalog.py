@@ -1,13 +1,15 @@
 """Every runnable job by name, for the command line.
 
-Each job takes (spark, folder) and returns its result DataFrame.
+A job is a public function of a job module that takes (spark, folder) first and
+returns its result DataFrame.
 """
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from feedlens.jobs import (
     approximate_jobs,
@@ -20,91 +22,16 @@ from feedlens.jobs import (
     stream_jobs,
 )
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "title_ratings_report": rating_reports.title_ratings_report,
-    "genre_ratings_directory_report": rating_reports.genre_ratings_directory_report,
-    "title_gender_report": rating_reports.title_gender_report,
-    "title_age_report": rating_reports.title_age_report,
-    "directory_reports_batch": rating_reports.directory_reports_batch,
-    "movie_ratings_report": rating_reports.movie_ratings_report,
-    "genre_ratings_report": rating_reports.genre_ratings_report,
-    "movie_gender_report": rating_reports.movie_gender_report,
-    "movie_age_report": rating_reports.movie_age_report,
-    "occupation_ratings_report": rating_reports.occupation_ratings_report,
-    "yearly_ratings_report": rating_reports.yearly_ratings_report,
-    "rating_reports_batch": rating_reports.rating_reports_batch,
-    "top_title": rating_reports.top_title,
-    "top_movie": rating_reports.top_movie,
-    "genre_year_ratings": rating_insights.genre_year_ratings,
-    "monthly_ratings": rating_insights.monthly_ratings,
-    "gender_genre_ratings": rating_insights.gender_genre_ratings,
-    "age_band_genre_ratings": rating_insights.age_band_genre_ratings,
-    "occupation_genre_ratings": rating_insights.occupation_genre_ratings,
-    "zip_prefix_ratings": rating_insights.zip_prefix_ratings,
-    "rating_histogram_by_genre": rating_insights.rating_histogram_by_genre,
-    "movie_rating_spread": rating_insights.movie_rating_spread,
-    "release_decade_ratings": rating_insights.release_decade_ratings,
-    "genre_pairs": rating_insights.genre_pairs,
-    "user_top_genre": rating_insights.user_top_genre,
-    "movie_year_over_year": rating_insights.movie_year_over_year,
-    "popular_movies_rank": rating_insights.popular_movies_rank,
-    "damped_mean_top_movies": rating_insights.damped_mean_top_movies,
-    "unrated_movies": rating_insights.unrated_movies,
-    "user_activity": rating_insights.user_activity,
-    "rerated_pairs": rating_insights.rerated_pairs,
-    "hourly_rating_profile": rating_insights.hourly_rating_profile,
-    "weekly_top_movies": rating_insights.weekly_top_movies,
-    "demographic_rollup": rating_insights.demographic_rollup,
-    "running_movie_mean": rating_insights.running_movie_mean,
-    "user_rating_gaps": rating_insights.user_rating_gaps,
-    "user_sessions": rating_insights.user_sessions,
-    "similar_movies": rating_insights.similar_movies,
-    "parse_rating_lines_lenient": loading.parse_rating_lines_lenient,
-    "rating_line_quarantine": loading.rating_line_quarantine,
-    "rating_files_validation": loading.rating_files_validation,
-    "load_rating_files": loading.load_rating_files,
-    "movies_dimension": loading.movies_dimension,
-    "users_dimension": loading.users_dimension,
-    "parse_review_lines": loading.parse_review_lines,
-    "stopword_list": loading.stopword_list,
-    "current_ratings_upsert": loading.current_ratings_upsert,
-    "dimension_key_conflicts": loading.dimension_key_conflicts,
-    "movie_title_history": loading.movie_title_history,
-    "rating_quality_profile": data_quality.rating_quality_profile,
-    "orphan_ratings": data_quality.orphan_ratings,
-    "duplicate_rating_rows": data_quality.duplicate_rating_rows,
-    "review_tokens_job": review_jobs.review_tokens_job,
-    "word_label_counts_job": review_jobs.word_label_counts_job,
-    "aspect_sentiment_counts_job": review_jobs.aspect_sentiment_counts_job,
-    "top_sentiment_words_job": review_jobs.top_sentiment_words_job,
-    "top_category_words_job": review_jobs.top_category_words_job,
-    "publish_review_reports": review_jobs.publish_review_reports_job,
-    "top_aspect_by_sentiment": review_jobs.top_aspect_by_sentiment,
-    "sentiment_label_audit": review_jobs.sentiment_label_audit,
-    "label_conflicts": review_jobs.label_conflicts,
-    "aspect_sentiment_cube": review_jobs.aspect_sentiment_cube,
-    "exact_duplicate_reviews": review_jobs.exact_duplicate_reviews,
-    "word_polarity": review_jobs.word_polarity,
-    "category_keywords_tfidf": review_jobs.category_keywords_tfidf,
-    "word_bigrams": review_jobs.word_bigrams,
-    "review_length_by_category": review_jobs.review_length_by_category,
-    "vocabulary_by_category": review_jobs.vocabulary_by_category,
-    "stopword_share": review_jobs.stopword_share,
-    "approx_distinct_raters": approximate_jobs.approx_distinct_raters,
-    "approx_median_by_genre": approximate_jobs.approx_median_by_genre,
-    "approx_top_words": approximate_jobs.approx_top_words,
-    "near_duplicate_reviews": approximate_jobs.near_duplicate_reviews,
-    "rating_prediction_model": model_jobs.rating_prediction_model,
-    "movie_recommendations": model_jobs.movie_recommendations,
-    "sentiment_classifier": model_jobs.sentiment_classifier,
-    "review_topics": model_jobs.review_topics,
-    "user_segments": model_jobs.user_segments,
-    "rating_stream_ingest": stream_jobs.rating_stream_ingest,
-    "streaming_yearly_ratings": stream_jobs.streaming_yearly_ratings,
-    "streaming_daily_movie_counts": stream_jobs.streaming_daily_movie_counts,
-    "late_rating_watermark_counts": stream_jobs.late_rating_watermark_counts,
-    "occupation_age_matrix": rating_insights.occupation_age_matrix,
-    "genre_share_by_year": rating_insights.genre_share_by_year,
-    "shard_arrival_latency": data_quality.shard_arrival_latency,
-    "aspect_pair_cooccurrence": review_jobs.aspect_pair_cooccurrence,
+MODULES = (
+    rating_reports, rating_insights, loading, data_quality, review_jobs, approximate_jobs, model_jobs, stream_jobs,
+)
+
+
+def _is_job(module, name: str, member) -> bool:
+    own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    return own and list(inspect.signature(member).parameters)[:2] == ["spark", "folder"]
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: member for module in MODULES for name, member in vars(module).items() if _is_job(module, name, member)
 }

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sql_fragments as q
-from feedlens.plans import activity, movie_similarity
+from feedlens.jobs.common import shared_root
+from feedlens.plans import activity, adjusted_scores, monthly, movie_similarity
 from feedlens.plans import ratings as plans
 from feedlens.sources import read_table
 
@@ -180,6 +181,24 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return movie_similarity.similar_movies(r)
 
 
+def rater_adjusted_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie scores after removing how harshly or kindly their raters rate in general."""
+    shared_root(spark)
+    ratings, movies = _read(spark, folder, "ratings", "movies")
+    return adjusted_scores.rater_adjusted_movie_scores(ratings, movies)
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new raters still rate in later months."""
+    (ratings,) = _read(spark, folder, "ratings")
+    return monthly.rater_retention(ratings)
+
+
+def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's figures as published at month end beside the final ones."""
+    return monthly.monthly_restatements(read_table(spark, folder, "ratings", ["rating", "ts", "arrived_at"]))
+
+
 # ---------------------------------------------------------------- result SQL
 
 _C = q.COUNTED_RATINGS
@@ -396,3 +415,26 @@ pairs AS (
 )
 SELECT year, genre, n, n / sum(n) OVER (PARTITION BY year) AS share FROM pairs
 """
+
+RATER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', make_timestamp(ts * 1000000)) AS month
+  FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
+),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS first FROM active)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since,
+       count(*) AS n_active,
+       count(*) / (SELECT count(DISTINCT user_id) FROM cohorts c WHERE c.first = cohorts.first) AS share
+FROM cohorts GROUP BY cohorts.first, 2
+"""
+
+MONTHLY_RESTATEMENTS_SQL = """
+WITH r AS (
+  SELECT rating, arrived_at, date_trunc('month', make_timestamp(ts * 1000000)) AS month
+  FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
+),
+p AS (SELECT *, epoch_us(arrived_at) < epoch_us(month + INTERVAL 1 MONTH) AS in_time FROM r)
+SELECT strftime(month, '%Y-%m') AS month, count(*) FILTER (WHERE in_time) AS n_first,
+       avg(rating) FILTER (WHERE in_time) AS avg_first, count(*) AS n_final, avg(rating) AS avg_final
+FROM p GROUP BY p.month
+"""

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from feedlens.jobs.common import job_dir, persist_table
 from feedlens.jobs import sql_fragments as q
+from feedlens.jobs.loading import LOAD_RATING_FILES_SQL, load_lines
+from feedlens.operators.relational import union_all
 from feedlens.plans import ratings as plans
-from feedlens.sinks import fmt_number, fmt_text, key, write_lines
+from feedlens.sinks import fmt_number, fmt_text, key, numbered_lines, ordered_lines, write_lines
 from feedlens.sources import parse_lenient, read_table
 
 # What follows the best title in the title report's trailer.
@@ -38,6 +40,8 @@ YEAR_HEADER = "Year|AvgRating|Count"
 AGE_BAND_ORDER = ("0-18", "19-35", "36-50", "51+")
 
 DECIMALS = 4
+# Least ratings of the best movie in the reports that start from rating files.
+FILE_REPORT_SUPPORT = 50
 
 
 def _pipe(*fields: Column) -> Column:
@@ -66,9 +70,8 @@ def publish_title_ratings(
     stats = persist_table(plans.title_ratings(ratings, movies), f"{out}/table")
     best = plans.top_title(stats, min_count)
     sentence = TOP_TITLE_SENTENCE.format(min_count=min_count)
-    write_lines(
+    report = ordered_lines(
         stats,
-        f"{out}/report",
         F.concat(
             F.col("title"),
             F.lit("\t"),
@@ -80,6 +83,7 @@ def publish_title_ratings(
             F.lit("\n"), F.col("title"), F.lit("\t"), F.format_string(sentence, "avg_rating")
         ),
     )
+    report.write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
@@ -135,47 +139,49 @@ def publish_title_age(
 # ---------------------------------------------------------------- shard reports
 
 
-def publish_movie_ratings(
-    ratings: DataFrame, movies: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
-) -> DataFrame:
+def movie_ratings_lines(stats: DataFrame, min_count: int = plans.MIN_SUPPORT) -> DataFrame:
     """Pipe report per movie id, NULL titles first, with a `TOP_MOVIE(...)` last line."""
-    stats = persist_table(plans.movie_ratings(plans.counted(ratings), movies), f"{out}/table")
     best = plans.top_movie(stats, min_count)
-    write_lines(
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(fmt_text("movie_id"), fmt_text("title"), fmt_number("avg_rating", DECIMALS), fmt_text("n")),
         [key("title", nulls_first=True), key("movie_id")],
         header=MOVIE_HEADER,
         trailer=best,
         trailer_line=F.concat(F.lit(f"TOP_MOVIE(minRatings={min_count}): "), fmt_text("title")),
     )
+
+
+def publish_movie_ratings(
+    ratings: DataFrame, movies: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
+) -> DataFrame:
+    """Store the table and the text of `movie_ratings_lines`; return the stored table."""
+    stats = persist_table(plans.movie_ratings(plans.counted(ratings), movies), f"{out}/table")
+    movie_ratings_lines(stats, min_count).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
-def publish_genre_ratings(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+def genre_ratings_lines(stats: DataFrame) -> DataFrame:
     """Pipe report per genre, in genre byte order."""
-    stats = persist_table(plans.genre_ratings(plans.counted(ratings), movies), f"{out}/table")
-    write_lines(
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(fmt_text("genre"), fmt_number("avg_rating", DECIMALS), fmt_text("n")),
         [key("genre")],
         header=GENRE_HEADER,
     )
+
+
+def publish_genre_ratings(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """Store the table and the text of `genre_ratings_lines`; return the stored table."""
+    stats = persist_table(plans.genre_ratings(plans.counted(ratings), movies), f"{out}/table")
+    genre_ratings_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
-def publish_movie_gender(
-    ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
-) -> DataFrame:
+def movie_gender_lines(stats: DataFrame) -> DataFrame:
     """Pipe report per movie id of M and F means and counts, by title then id."""
-    stats = persist_table(
-        plans.movie_gender_ratings(plans.counted(ratings), users, movies), f"{out}/table"
-    )
-    write_lines(
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(
             fmt_text("movie_id"),
             fmt_text("title"),
@@ -187,19 +193,23 @@ def publish_movie_gender(
         [key("title", nulls_first=True), key("movie_id")],
         header=MOVIE_GENDER_HEADER,
     )
-    return stats
 
 
-def publish_movie_age(
+def publish_movie_gender(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
-    """Long pipe report per (movie id, age band), by title, band order, id."""
+    """Store the table and the text of `movie_gender_lines`; return the stored table."""
     stats = persist_table(
-        plans.movie_age_ratings(plans.counted(ratings), users, movies), f"{out}/table"
+        plans.movie_gender_ratings(plans.counted(ratings), users, movies), f"{out}/table"
     )
-    write_lines(
+    movie_gender_lines(stats).write.mode("overwrite").text(f"{out}/report")
+    return stats
+
+
+def movie_age_lines(stats: DataFrame) -> DataFrame:
+    """Long pipe report per (movie id, age band), by title, band order, id."""
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(
             fmt_text("movie_id"),
             fmt_text("title"),
@@ -210,39 +220,107 @@ def publish_movie_age(
         [key("title", nulls_first=True), key(_band_rank("age_band"), nulls_first=False), key("movie_id")],
         header=MOVIE_AGE_HEADER,
     )
-    return stats
 
 
-def publish_occupation_ratings(
-    ratings: DataFrame, users: DataFrame, occupations: DataFrame, out: str
+def publish_movie_age(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
-    """Pipe report per occupation name, NULL last."""
+    """Store the table and the text of `movie_age_lines`; return the stored table."""
     stats = persist_table(
-        plans.occupation_ratings(plans.counted(ratings), users, occupations), f"{out}/table"
+        plans.movie_age_ratings(plans.counted(ratings), users, movies), f"{out}/table"
     )
-    write_lines(
+    movie_age_lines(stats).write.mode("overwrite").text(f"{out}/report")
+    return stats
+
+
+def occupation_ratings_lines(stats: DataFrame) -> DataFrame:
+    """Pipe report per occupation name, NULL last."""
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(fmt_text("occupation"), fmt_number("avg_rating", DECIMALS), fmt_text("n")),
         [key("occupation", nulls_first=False)],
         header=OCCUPATION_HEADER,
     )
+
+
+def publish_occupation_ratings(
+    ratings: DataFrame, users: DataFrame, occupations: DataFrame, out: str
+) -> DataFrame:
+    """Store the table and the text of `occupation_ratings_lines`; return the stored table."""
+    stats = persist_table(
+        plans.occupation_ratings(plans.counted(ratings), users, occupations), f"{out}/table"
+    )
+    occupation_ratings_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
-def publish_yearly_ratings(ratings: DataFrame, out: str) -> DataFrame:
+def yearly_ratings_lines(stats: DataFrame) -> DataFrame:
     """Pipe report per UTC year, NULL last."""
-    stats = persist_table(plans.yearly_ratings(plans.counted(ratings)), f"{out}/table")
-    write_lines(
+    return ordered_lines(
         stats,
-        f"{out}/report",
         _pipe(fmt_text("year"), fmt_number("avg_rating", DECIMALS), fmt_text("n")),
         [key("year", nulls_first=False)],
         header=YEAR_HEADER,
     )
+
+
+def publish_yearly_ratings(ratings: DataFrame, out: str) -> DataFrame:
+    """Store the table and the text of `yearly_ratings_lines`; return the stored table."""
+    stats = persist_table(plans.yearly_ratings(plans.counted(ratings)), f"{out}/table")
+    yearly_ratings_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
+def publish_shard_reports(
+    ratings: DataFrame,
+    movies: DataFrame,
+    users: DataFrame,
+    occupations: DataFrame,
+    out: str,
+    min_count: int = plans.MIN_SUPPORT,
+) -> dict[str, DataFrame]:
+    """Publish the six shard reports, each in its folder under `out`; their tables by name.
+
+    The best movie needs `min_count` ratings. An error in one report ends the run.
+    """
+    return {
+        "movie_ratings": publish_movie_ratings(ratings, movies, f"{out}/movie_ratings", min_count),
+        "genre_ratings": publish_genre_ratings(ratings, movies, f"{out}/genre_ratings"),
+        "movie_gender": publish_movie_gender(ratings, movies, users, f"{out}/movie_gender"),
+        "movie_age": publish_movie_age(ratings, movies, users, f"{out}/movie_age"),
+        "occupation_ratings": publish_occupation_ratings(ratings, users, occupations, f"{out}/occupation_ratings"),
+        "yearly_ratings": publish_yearly_ratings(ratings, f"{out}/yearly_ratings"),
+    }
+
+
+def publish_reports_from_lines(
+    lines: DataFrame,
+    movies: DataFrame,
+    users: DataFrame,
+    occupations: DataFrame,
+    out: str,
+    min_count: int = FILE_REPORT_SUPPORT,
+) -> DataFrame:
+    """Load raw rating lines, publish the six shard reports and return report, line_no, line.
+
+    Invalid lines go to `out`/quarantine, the typed ratings to `out`/ratings.
+    """
+    ratings = load_lines(lines, f"{out}/ratings", f"{out}/quarantine")
+    tables = publish_shard_reports(ratings, movies, users, occupations, out, min_count)
+    published = {
+        "movie_ratings": movie_ratings_lines(tables["movie_ratings"], min_count),
+        "genre_ratings": genre_ratings_lines(tables["genre_ratings"]),
+        "movie_gender": movie_gender_lines(tables["movie_gender"]),
+        "movie_age": movie_age_lines(tables["movie_age"]),
+        "occupation_ratings": occupation_ratings_lines(tables["occupation_ratings"]),
+        "yearly_ratings": yearly_ratings_lines(tables["yearly_ratings"]),
+    }
+    return union_all(*[
+        numbered_lines(text, f"{out}/{name}/lines").select(F.lit(name).alias("report"), "line_no", "line")
+        for name, text in published.items()
+    ])
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -359,18 +437,18 @@ def rating_reports_batch(spark: SparkSession, folder: str) -> DataFrame:
     ratings, movies, users, occupations = _read(
         spark, folder, "ratings", "movies", "users", "occupations"
     )
-    root = job_dir(spark, "rating_reports_batch", folder)
-    tables = {
-        "movie_ratings": publish_movie_ratings(ratings, movies, f"{root}/movie_ratings"),
-        "genre_ratings": publish_genre_ratings(ratings, movies, f"{root}/genre_ratings"),
-        "movie_gender": publish_movie_gender(ratings, movies, users, f"{root}/movie_gender"),
-        "movie_age": publish_movie_age(ratings, movies, users, f"{root}/movie_age"),
-        "occupation_ratings": publish_occupation_ratings(
-            ratings, users, occupations, f"{root}/occupation_ratings"
-        ),
-        "yearly_ratings": publish_yearly_ratings(ratings, f"{root}/yearly_ratings"),
-    }
-    return _report_sizes(spark, tables)
+    out = job_dir(spark, "rating_reports_batch", folder)
+    return _report_sizes(spark, publish_shard_reports(ratings, movies, users, occupations, out))
+
+
+def rating_reports_from_files(
+    spark: SparkSession, folder: str, min_count: int = FILE_REPORT_SUPPORT
+) -> DataFrame:
+    """Run the six shard reports from the raw rating lines; report, line_no, line."""
+    lines, *dimensions = _read(spark, folder, "rating_lines", "movies", "users", "occupations")
+    return publish_reports_from_lines(
+        lines, *dimensions, job_dir(spark, "rating_reports_from_files", folder), min_count
+    )
 
 
 def top_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,3 +575,45 @@ UNION ALL SELECT 'movie_age', count(*) FROM ({MOVIE_AGE_SQL})
 UNION ALL SELECT 'occupation_ratings', count(*) FROM ({OCCUPATION_RATINGS_SQL})
 UNION ALL SELECT 'yearly_ratings', count(*) FROM ({YEARLY_RATINGS_SQL})
 """
+
+
+def _lines_sql(report: str, table: str, line: str, order: str, header: str) -> str:
+    return f"""
+SELECT '{report}' AS report, 1 AS line_no, '{header}' AS line
+UNION ALL SELECT '{report}', 1 + row_number() OVER (ORDER BY {order}), {line} FROM ({table})"""
+
+
+def _mean_sql(column: str) -> str:
+    return f"CAST(CAST(round(CAST({column} AS DECIMAL(38, 12)), 4) AS DECIMAL(38, 4)) AS VARCHAR)"
+
+
+def _text_sql(column: str) -> str:
+    return f"coalesce(CAST({column} AS VARCHAR), 'null')"
+
+
+_MEAN, _TITLE = _mean_sql("avg_rating"), _text_sql("title")
+_FILE_RATINGS = f"WITH ratings AS ({LOAD_RATING_FILES_SQL})"
+_BAND = "CASE age_band WHEN '0-18' THEN 0 WHEN '19-35' THEN 1 WHEN '36-50' THEN 2 WHEN '51+' THEN 3 END NULLS LAST"
+_ALL_LINES = " UNION ALL ".join(f"({part})" for part in [
+    _lines_sql("movie_ratings", MOVIE_RATINGS_SQL, f"concat_ws('|', movie_id, {_TITLE}, {_MEAN}, n)",
+               "title NULLS FIRST, movie_id", MOVIE_HEADER),
+    _lines_sql("genre_ratings", GENRE_RATINGS_SQL, f"concat_ws('|', genre, {_MEAN}, n)", "genre", GENRE_HEADER),
+    _lines_sql("movie_gender", MOVIE_GENDER_SQL,
+               f"concat_ws('|', movie_id, {_TITLE}, {_mean_sql('male_avg')}, male_n, {_mean_sql('female_avg')}, female_n)",
+               "title NULLS FIRST, movie_id", MOVIE_GENDER_HEADER),
+    _lines_sql("movie_age", MOVIE_AGE_SQL,
+               f"concat_ws('|', movie_id, {_TITLE}, {_text_sql('age_band')}, {_MEAN}, n)",
+               f"title NULLS FIRST, {_BAND}, movie_id", MOVIE_AGE_HEADER),
+    _lines_sql("occupation_ratings", OCCUPATION_RATINGS_SQL,
+               f"concat_ws('|', {_text_sql('occupation')}, {_MEAN}, n)", "occupation NULLS LAST", OCCUPATION_HEADER),
+    _lines_sql("yearly_ratings", YEARLY_RATINGS_SQL, f"concat_ws('|', {_text_sql('year')}, {_MEAN}, n)",
+               "year NULLS LAST", YEAR_HEADER),
+])
+RATING_REPORTS_FROM_FILES_SQL = f"""
+{_FILE_RATINGS}
+SELECT * FROM ({_ALL_LINES})
+UNION ALL
+SELECT 'movie_ratings', (SELECT count(*) + 2 FROM ({MOVIE_RATINGS_SQL})),
+       'TOP_MOVIE(minRatings={FILE_REPORT_SUPPORT}): ' || {_TITLE}
+FROM ({TOP_MOVIE_SQL.replace("n >= 5", f"n >= {FILE_REPORT_SUPPORT}")})
+"""

@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs import sql_fragments as q
-from feedlens.jobs.common import job_dir, shared_root
+from feedlens.jobs.common import job_dir, persist_table, shared_root
+from feedlens.jobs.loading import PARSE_REVIEW_LINES_SQL
+from feedlens.operators.relational import union_all
 from feedlens.plans import reviews as plans
 from feedlens.sinks import key, write_lines, write_tsv
-from feedlens.sources import read_table
+from feedlens.sources import parse_review_lines, read_table
 
+# What one run of the review analysis stores.
+REVIEW_OUTPUTS = (
+    "tokens", "word_freq", "category", "aspect", "negative_aspects", "positive_aspects",
+    "top_positive_words", "top_negative_words", "top_category_words",
+)
 TOKEN_COLUMNS = ["id", "word", "category", "aspect", "sentiment"]
 
 
@@ -72,10 +79,6 @@ def store_tokens(reviews: DataFrame, stopwords: DataFrame, path: str) -> DataFra
     return read_tokens(reviews.sparkSession, path)
 
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 def _by_total(df: DataFrame, label: str) -> list:
     return [key("total", descending=True), key(label)]
 
@@ -93,42 +96,47 @@ def write_top_words(df: DataFrame, path: str) -> None:
     write_lines(df, path, _top_word_line(df), [key("category"), key("rank")])
 
 
-def publish_review_reports(
-    reviews: DataFrame, stopwords: DataFrame, out: str
-) -> DataFrame:
-    """Store tokens once, write every review result table, return report, n_rows per output.
+def _review_tables(reviews: DataFrame, toks: DataFrame) -> dict[str, DataFrame]:
+    """The result tables of the review analysis, each as category, rank, label, total."""
+
+    def counts(df: DataFrame, label: str) -> DataFrame:
+        return df.select(
+            F.lit(None).cast("string").alias("category"), F.lit(None).cast("int").alias("rank"),
+            F.col(label).alias("label"), "total",
+        )
+
+    def ranked(df: DataFrame) -> DataFrame:
+        return df.select("category", "rank", F.col("word").alias("label"), F.col("freq").alias("total"))
+
+    return {
+        "word_freq": counts(plans.frequent_words(toks), "word"),
+        "category": counts(plans.label_counts(reviews, "category"), "category"),
+        "aspect": counts(plans.label_counts(reviews, "aspect"), "aspect"),
+        "negative_aspects": counts(plans.sentiment_aspects(reviews, "negative"), "aspect"),
+        "positive_aspects": counts(plans.sentiment_aspects(reviews, "positive"), "aspect"),
+        "top_positive_words": ranked(plans.top_words(toks.where(F.col("sentiment") == "positive"), ["category"])),
+        "top_negative_words": ranked(plans.top_words(toks.where(F.col("sentiment") == "negative"), ["category"])),
+        "top_category_words": ranked(plans.top_category_words(toks)),
+    }
+
+
+def publish_review_reports(reviews: DataFrame, stopwords: DataFrame, out: str) -> DataFrame:
+    """Store tokens once, write every review result table; report, category, rank, label, total.
 
-    Later outputs read the stored tokens. Each output is a folder of ordered
-    tab-separated part files under `out`; any write error fails the run.
+    Each table is computed once from the stored tokens and kept under `out`/tables; its
+    text is a folder of ordered tab-separated part files under `out`. Any write error
+    fails the run.
     """
-    spark = reviews.sparkSession
     toks = store_tokens(reviews, stopwords, f"{out}/tokens")
-    words = plans.frequent_words(toks)
-    write_tsv(words, f"{out}/word_freq", _by_total(words, "word"), ["word", "total"])
-    for label in ("category", "aspect"):
-        counts = plans.label_counts(reviews, label)
-        write_tsv(counts, f"{out}/{label}", _by_total(counts, label), [label, "total"])
-    for s in ("negative", "positive"):
-        counts = plans.sentiment_aspects(reviews, s)
-        write_tsv(counts, f"{out}/{s}_aspects", _by_total(counts, "aspect"), ["aspect", "total"])
-    for s in ("positive", "negative"):
-        top = plans.top_words(toks.where(F.col("sentiment") == s), ["category"])
-        write_top_words(top, f"{out}/top_{s}_words")
-    write_top_words(plans.top_category_words(toks), f"{out}/top_category_words")
-
-    names = [
-        "tokens", "word_freq", "category", "aspect", "negative_aspects", "positive_aspects",
-        "top_positive_words", "top_negative_words", "top_category_words",
-    ]
-    parts = [
-        _text_lines(spark, f"{out}/{n}").agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(n).alias("report"), "n_rows")
-        for n in names
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    stored = []
+    for name, table in _review_tables(reviews, toks).items():
+        rows = persist_table(table, f"{out}/tables/{name}")
+        if name.startswith("top_"):
+            write_top_words(rows.withColumnsRenamed({"label": "word", "total": "freq"}), f"{out}/{name}")
+        else:
+            write_tsv(rows, f"{out}/{name}", _by_total(rows, "label"), ["label", "total"])
+        stored.append(rows.select(F.lit(name).alias("report"), "*"))
+    return union_all(*stored)
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -193,7 +201,19 @@ def top_category_words_job(spark: SparkSession, folder: str) -> DataFrame:
 def publish_review_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole review analysis once and report each output's size."""
     out = job_dir(spark, "publish_review_reports", folder)
-    return publish_review_reports(_reviews(spark, folder), _stopwords(spark, folder), out)
+    tables = publish_review_reports(_reviews(spark, folder), _stopwords(spark, folder), out)
+    outputs = union_all(tables.select("report"), read_tokens(spark, f"{out}/tokens").select(F.lit("tokens").alias("report")))
+    # A report without rows counts 0.
+    names = spark.createDataFrame([(name,) for name in REVIEW_OUTPUTS], "report string")
+    sizes = outputs.groupBy("report").agg(F.count(F.lit(1)).alias("n_rows"))
+    return names.join(sizes, "report", "left").select("report", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
+def review_reports_from_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole review analysis from the raw review lines; every row of its result tables."""
+    lines = read_table(spark, folder, "review_lines", ["line_no", "line"])
+    out = job_dir(spark, "review_reports_from_file", folder)
+    return publish_review_reports(parse_review_lines(lines), _stopwords(spark, folder), out)
 
 
 def top_aspect_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,3 +437,20 @@ SELECT aspect_a, aspect_b, count(*) AS n_reviews, count(*) FILTER (WHERE compare
        count(*) FILTER (WHERE compared AND same) / nullif(count(*) FILTER (WHERE compared), 0) AS agreement
 FROM pairs GROUP BY 1, 2
 """
+
+_TOP_WORDS_OF = """
+SELECT '{report}', category, CAST(row_number() OVER (PARTITION BY category ORDER BY count(id) DESC, word) AS INTEGER) AS rank,
+       word, count(id) FROM kept_tokens WHERE {rows} GROUP BY category, word QUALIFY rank <= 5"""
+
+REVIEW_REPORTS_FROM_FILE_SQL = f"""
+WITH reviews AS ({PARSE_REVIEW_LINES_SQL}), {q.REVIEW_TOKENS}, {q.STOPWORDS}
+SELECT 'word_freq' AS report, NULL AS category, CAST(NULL AS INTEGER) AS rank, word AS label, count(id) AS total
+FROM kept_tokens GROUP BY word HAVING count(id) > 500
+UNION ALL SELECT 'category', NULL, NULL, category, count(id) FROM reviews GROUP BY category
+UNION ALL SELECT 'aspect', NULL, NULL, aspect, count(id) FROM reviews GROUP BY aspect
+UNION ALL SELECT 'negative_aspects', NULL, NULL, aspect, count(id) FROM reviews WHERE {_NORM_SENT} = 'negative' GROUP BY aspect
+UNION ALL SELECT 'positive_aspects', NULL, NULL, aspect, count(id) FROM reviews WHERE {_NORM_SENT} = 'positive' GROUP BY aspect
+UNION ALL ({_TOP_WORDS_OF.format(report='top_positive_words', rows="sentiment = 'positive'")})
+UNION ALL ({_TOP_WORDS_OF.format(report='top_negative_words', rows="sentiment = 'negative'")})
+UNION ALL ({_TOP_WORDS_OF.format(report='top_category_words', rows='true')})
+"""

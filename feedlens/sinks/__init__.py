@@ -5,6 +5,8 @@ from feedlens.sinks.reports import (
     fmt_number,
     fmt_text,
     key,
+    numbered_lines,
+    ordered_lines,
     read_tsv,
     tsv_line,
     write_lines,
@@ -16,6 +18,8 @@ __all__ = [
     "fmt_number",
     "fmt_text",
     "key",
+    "numbered_lines",
+    "ordered_lines",
     "read_tsv",
     "tsv_line",
     "write_lines",

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SECTION_HEADER, SECTION_BODY, SECTION_TRAILER = 0, 1, 2
@@ -43,9 +43,13 @@ def key(value: Column | str, descending: bool = False, nulls_first: bool | None
 
 
 def fmt_number(c: Column | str, decimals: int, null: str = "null") -> Column:
-    """`%.<d>f` of a number with half-up rounding; NULL prints as `null`."""
+    """`%.<d>f` of a number with half-up rounding; NULL prints as `null`.
+
+    Rounding to 12 decimals first takes out what adding doubles leaves in the last
+    digits, so a mean of exactly 3.25005 prints as 3.2501.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNull(), null).otherwise(F.format_string(f"%.{decimals}f", c))
+    return F.when(c.isNull(), null).otherwise(F.format_string(f"%.{decimals}f", F.round(c, 12)))
 
 
 def fmt_text(c: Column | str, null: str = "null") -> Column:
@@ -54,20 +58,18 @@ def fmt_text(c: Column | str, null: str = "null") -> Column:
     return F.coalesce(c.cast("string"), F.lit(null))
 
 
-def write_lines(
+def ordered_lines(
     body: DataFrame,
-    path: str,
     line: Column,
     order: Sequence[SortKey] = (),
     header: str | None = None,
     trailer: DataFrame | None = None,
     trailer_line: Column | None = None,
-    single_file: bool = False,
-) -> None:
-    """Write `line` of every body row sorted by `order`, with optional header and trailer.
+) -> DataFrame:
+    """value: `line` of every body row sorted by `order`, with optional header and trailer.
 
     `trailer` holds zero or more rows formatted by `trailer_line`; with no rows,
-    no trailer line is written. An existing output at `path` is replaced.
+    there is no trailer line.
     """
     names = [f"_k{i}" for i in range(len(order))]
     parts = body.select(
@@ -88,18 +90,42 @@ def write_lines(
         parts = parts.unionByName(tail)
     if order:
         sort = [F.col("_section")] + [k.on(F.col(n)) for k, n in zip(order, names)]
-        out = parts.orderBy(*sort).select("value")
-    else:
-        # Unordered output keeps its partitions: a union lists the header's
-        # partition first and the trailer's last, and part files follow
-        # partition order, so no sort (which would put every row of a single
-        # section key into one task) is needed.
-        out = parts.select("value")
+        return parts.orderBy(*sort).select("value")
+    # Unordered output keeps its partitions: a union lists the header's
+    # partition first and the trailer's last, and part files follow
+    # partition order, so no sort (which would put every row of a single
+    # section key into one task) is needed.
+    return parts.select("value")
+
+
+def write_lines(
+    body: DataFrame, path: str, line: Column, order: Sequence[SortKey] = (), single_file: bool = False
+) -> None:
+    """Write the `ordered_lines` of a table as text, replacing an output at `path`."""
+    out = ordered_lines(body, line, order)
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
 
 
+def numbered_lines(lines: DataFrame, path: str) -> DataFrame:
+    """line_no, line: the lines of an ordered report, stored at `path` with their numbers.
+
+    Each task stores its lines with their place in it. The lines of the earlier
+    tasks, one count each, are added on reading, so no task holds the whole report.
+    """
+    place = F.monotonically_increasing_id()
+    lines.select(
+        F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place"), F.col("value").alias("line")
+    ).write.mode("overwrite").parquet(path)
+    stored = lines.sparkSession.read.schema("part bigint, place bigint, line string").parquet(path)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    return stored.join(before, "part").select((F.col("before") + F.col("place") + 1).alias("line_no"), "line")
+
+
 def tsv_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Tab-joined fields of `columns` (all by default); NULL prints as empty."""
     cols = columns or df.columns
