@@ -19,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.common import job_dir, persist_table
+from feedlens.jobs.common import job_dir, persist_table, shared_root
 from feedlens.jobs import sql_fragments as q
 from feedlens.jobs.loading import LOAD_RATING_FILES_SQL, load_lines
+from feedlens.operators.ordered import numbered
 from feedlens.operators.relational import union_all
 from feedlens.plans import ratings as plans
-from feedlens.sinks import fmt_number, fmt_text, key, numbered_lines, ordered_lines, write_lines
+from feedlens.sinks import fmt_number, fmt_text, key, ordered_lines, write_lines
 from feedlens.sources import parse_lenient, read_table
 
 # What follows the best title in the title report's trailer.
@@ -305,6 +306,7 @@ def publish_reports_from_lines(
 
     Invalid lines go to `out`/quarantine, the typed ratings to `out`/ratings.
     """
+    shared_root(lines.sparkSession)
     ratings = load_lines(lines, f"{out}/ratings", f"{out}/quarantine")
     tables = publish_shard_reports(ratings, movies, users, occupations, out, min_count)
     published = {
@@ -316,7 +318,7 @@ def publish_reports_from_lines(
         "yearly_ratings": yearly_ratings_lines(tables["yearly_ratings"]),
     }
     return union_all(*[
-        numbered_lines(text, f"{out}/{name}/lines").select(F.lit(name).alias("report"), "line_no", "line")
+        numbered(text, "line_no").select(F.lit(name).alias("report"), "line_no", F.col("value").alias("line"))
         for name, text in published.items()
     ])
 

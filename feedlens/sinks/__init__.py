@@ -5,7 +5,6 @@ from feedlens.sinks.reports import (
     fmt_number,
     fmt_text,
     key,
-    numbered_lines,
     ordered_lines,
     read_tsv,
     tsv_line,
@@ -18,7 +17,6 @@ __all__ = [
     "fmt_number",
     "fmt_text",
     "key",
-    "numbered_lines",
     "ordered_lines",
     "read_tsv",
     "tsv_line",

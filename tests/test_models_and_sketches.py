@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,39 @@ def test_recommended_movies_exist_and_are_unrated(spark, sf001):
     pairs = recommended.select("user_id", "movie_id")
     assert pairs.join(spark.read.parquet(f"{sf001}/movies.parquet"), "movie_id", "left_anti").count() == 0
     assert pairs.join(spark.read.parquet(f"{sf001}/ratings.parquet").where("rating is not null"), ["user_id", "movie_id"], "left_semi").count() == 0
+
+
+def test_recommendations_follow_taste_not_popularity(spark):
+    # Made-up viewers of two tastes; all have seen much of both halves of the catalogue,
+    # so popularity says nothing. The ids are above 32 bits.
+    base = 5_000_000_000
+    chance = random.Random(1)
+    rows = [
+        (base + user, base + movie, 5.0 if user % 2 == movie % 2 else 1.0)
+        for user in range(60) for movie in range(40) if chance.random() < 0.4
+    ]
+    ratings = spark.createDataFrame(rows + [(base, 7, 5.0)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(base + m,) for m in range(40)], "movie_id long")
+    got = models.recommend_unrated(ratings, movies, k=5, rank=4).collect()
+    assert len(got) == 60 * 5 and not {(r.user_id, r.movie_id) for r in got} & {r[:2] for r in rows}
+    assert all(base <= r.movie_id < base + 40 for r in got)
+    liked = sum(r.user_id % 2 == r.movie_id % 2 for r in got)
+    assert liked >= 0.95 * len(got)
+    assert models.recommend_unrated(ratings, movies.limit(0)).count() == 0
+
+
+def test_segments_find_tastes_of_light_and_heavy_raters(spark):
+    # Made-up viewers of three tastes. Every other one has rated only four movies, one of
+    # them outside their taste.
+    genres = ["Comedy", "Drama", "War"]
+    movies = spark.createDataFrame(
+        [(i, "t", genres[i % 3], i) for i in range(90)], "movie_id long, title string, genres string, line_no long"
+    )
+    rows = []
+    for user in range(90):
+        own = [m for m in range(90) if m % 3 == user % 3]
+        seen = own[:3] if user // 3 % 2 else own[: 20 + user % 7]
+        rows += [(user, m, 3.0) for m in seen + [(user + 1) % 90]]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    segment = {r.user_id: r.segment for r in models.user_genre_segments(ratings, movies, k=3).collect()}
+    assert len({(user % 3, s) for user, s in segment.items()}) == 3 and len(segment) == 90
