@@ -6,6 +6,7 @@ import os
 
 from feedlens.from_files import main
 from feedlens.jobs.catalog import JOBS
+from feedlens.jobs.loading import load_lines, read_quarantine
 
 
 def _write(folder: str, files: dict[str, str]) -> None:
@@ -39,7 +40,7 @@ def test_rating_reports_from_text_files(spark, scratch):
     ]
     assert _report(spark, f"{out}/yearly_ratings/report") == ["Year|AvgRating|Count", "2017|5.0000|1", "2020|3.5000|3"]
     assert _report(spark, f"{out}/occupation_ratings/report")[1:] == ["baker|4.5000|2", "pilot|5.0000|1", "null|1.5000|1"]
-    assert [r.line for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["not a rating"]
+    assert [r.line for r in read_quarantine(spark, f"{out}/quarantine").collect()] == ["not a rating"]
 
 
 def test_review_reports_from_text_files(spark, scratch):
@@ -56,3 +57,14 @@ def test_review_reports_from_text_files(spark, scratch):
 def test_jobs_are_the_functions_over_a_folder():
     assert {"rating_reports_from_files", "enriched_ratings_table", "user_segments"} <= set(JOBS)
     assert not {"load_lines", "job_dir", "publish_reports_from_lines"} & set(JOBS)
+
+
+def test_a_corrected_file_leaves_the_quarantine(spark, scratch):
+    target, rejected = f"{scratch}/corrected/ratings", f"{scratch}/corrected/quarantine"
+    schema = "shard string, line_no long, line string"
+    delivered = [("ratings_1.txt", 1, "1,2,oops,4"), ("ratings_1.txt", 2, "1,2,3.0,4"), ("ratings_2.txt", 1, "x,2,3.0,4"), ("ratings_2.txt", 2, "2,2,3.0,4")]
+    load_lines(spark.createDataFrame(delivered, schema), target, rejected)
+    assert {r.shard for r in read_quarantine(spark, rejected).collect()} == {"ratings_1.txt", "ratings_2.txt"}
+    corrected = [("ratings_1.txt", 1, "1,2,5.0,4"), ("ratings_1.txt", 2, "1,2,3.0,4")]
+    assert load_lines(spark.createDataFrame(corrected, schema), target, rejected).count() == 3
+    assert [r.shard for r in read_quarantine(spark, rejected).collect()] == ["ratings_2.txt"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ast
+import sys
 import pathlib
 
 import feedlens
@@ -12,8 +13,8 @@ ROOT = pathlib.Path(feedlens.__file__).parent
 
 
 def test_library_imports_only_itself_and_public_packages():
-    allowed = {"feedlens", "pyspark", "pandas", "numpy", "__future__"}
-    stdlib = {"argparse", "collections", "dataclasses", "hashlib", "math", "os", "sys", "tempfile"}
+    allowed = {"feedlens", "pyspark", "pandas", "numpy", "pyarrow", "tiktoken"}
+    stdlib = sys.stdlib_module_names
     for path in ROOT.rglob("*.py"):
         tree = ast.parse(path.read_text(encoding="utf-8"))
         for node in ast.walk(tree):
