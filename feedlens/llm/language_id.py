@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.llm.arrow_text import WHITE_SPACE, Words, sliced, text_bytes, with_columns, words
-from feedlens.llm.sampling import bounded_sample
+from feedlens.llm.sampling import bounded_sample_by
 
 # Where scripts begin, as code points in ascending order, and the script's number (0:
 # no script in particular). Scripts only narrow the choice of languages.
@@ -81,9 +81,10 @@ def _scripts(column: pa.Array, of: Words) -> np.ndarray:
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from about `documents` rows of `labelled` (doc_id, text, lang) how languages look.
 
-    Rows without a text or a language are passed over.
+    Every language that occurs is learned: the rows are dealt evenly over the languages,
+    and all those of a rare one are taken. Rows without a text or a language are passed over.
     """
-    sample = bounded_sample(labelled.where("lang is not null and text is not null"), documents)
+    sample = bounded_sample_by("lang", labelled.where("lang is not null and text is not null"), documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

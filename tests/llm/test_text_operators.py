@@ -152,6 +152,15 @@ def test_languages_and_spans(spark):
     assert {r.lang_pred for r in identify_languages(frame(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_large_corpus(spark):
+    rows = [(i, "quuxi zzepo wwaku" if i % 2 else "ostra velka mindo", "bb" if i % 2 else "aa") for i in range(6000)]
+    rows += [(7000 + i, "hyrrn fjolt gnaesk", "cc") for i in range(5)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=60)
+    assert model.languages == ["aa", "bb", "cc"]
+    asked = frame(spark, ["gnaesk hyrrn", "velka ostra", "zzepo wwaku"])
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {0: "cc", 1: "aa", 2: "bb"}
+
+
 def test_toxic_words_are_learned_from_few_labels(spark):
     rng = random.Random(5)
     clean = texts(1200, 7, vocabulary=300)
