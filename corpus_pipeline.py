@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.decontamination import find_matches
-from feedlens.llm.language_id import UNDETERMINED, identify_languages, learn_languages
+from feedlens.llm.language_id import UNDETERMINED, has_letters, identify_languages, learn_languages
 from feedlens.llm.near_duplicates import near_duplicates
 from feedlens.llm.queries import SOURCE_WEIGHTS, with_quality
 from feedlens.llm.source_mixing import mix_sources, word_count
@@ -22,8 +22,14 @@ from feedlens.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null, empty or without any letter. Mixed ones stay."""
-    judged = identify_languages(docs, learn_languages(docs))
+    """Drop documents without a language: null, empty or without any letter. Mixed ones stay.
+
+    If no document has a label to learn languages from, all with letters stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    judged = identify_languages(docs, model)
     return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -146,6 +146,11 @@ def best_languages(score: np.ndarray, first: np.ndarray, penalty: float) -> np.n
     return best
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null one has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Add lang_pred, score and spans to `docs`, from the column text alone.
 
@@ -179,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
         return [names.take(pa.array(size.argmax(1))), pa.array(share), pa.ListArray.from_arrays(first, spans)]
 
     judged = with_columns(docs, "text", StructType.fromDDL(added), compute)
-    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    written = has_letters(F.col("text"))
     return judged.withColumns({
         "lang_pred": F.when(written, F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(written, F.col("score")).otherwise(0.0),

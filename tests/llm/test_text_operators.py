@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identified
 from feedlens.llm import decontamination, near_duplicates as nd
 from feedlens.llm.arrow_text import words
 from feedlens.llm.components import connected_components
@@ -161,6 +162,13 @@ def test_rare_languages_are_learned_from_a_large_corpus(spark):
     assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {0: "cc", 1: "aa", 2: "bb"}
 
 
+@pytest.mark.parametrize("lang", [None, "aa"])
+def test_documents_with_letters_stay_with_and_without_labels(spark, lang):
+    rows = [(i, t, lang) for i, t in enumerate(["ostra velka", "жадно", None, "", "12 !? 7"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(identified(spark, docs, "").collect()) == rows[:2]
+
+
 def test_toxic_words_are_learned_from_few_labels(spark):
     rng = random.Random(5)
     clean = texts(1200, 7, vocabulary=300)
