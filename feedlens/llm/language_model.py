@@ -2,13 +2,11 @@
 
 The next word depends on as many of the words before it as the corpus has evidence
 for. Contexts are grown one word at a time; one is kept if the words that follow it
-differ enough from those that follow its own suffix. A text is scored by looking up,
-at each word, the longest kept suffix of what comes before.
+differ enough from those that follow its own suffix. At each word of a text, the longest kept suffix of what comes before counts.
 
-Two kinds of words keep the tree small while the vocabulary grows. Frequent words are
-symbols of the tree, all others share one symbol. A word's own probability inside that
-symbol comes from counts over the whole corpus: those of common words travel to the
-tasks, the others are joined by word.
+The tree is a stored table with a weight for each run of words. The weights are such
+that the log-probability of a text is the sum over all its runs that the table has.
+Weights of common runs travel to the tasks, the others are joined.
 """
 
 from __future__ import annotations
@@ -25,75 +23,109 @@ from pyspark.sql.types import StructType
 from feedlens.llm.arrow_text import Words, sliced, with_columns, words
 from feedlens.llm.storage import stored
 
-# Shares of all tokens, so each bounds the size of what tasks are sent: at most 10,000
-# symbols, 2 million common words, and for each length 20,000 contexts and 1 million
-# pairs of a context and a next symbol.
-SYMBOL_SHARE = 1e-4
-COMMON_SHARE = 5e-7
-CONTEXT_SHARE = 5e-5
-PAIR_SHARE = 1e-6
+# How often a context must occur to be tested, and a word after it to count on its own.
+LEAST_CONTEXT = 10
+LEAST_PAIR = 2
 # Longest context, in words.
 DEPTH = 2
 # Taken off each count and given to what has not been seen.
 DISCOUNT = 0.5
+# Runs that make up more than this share of all tokens travel to the tasks: at most 2
+# million of each length. The others give the same weights by a join.
+COMMON_SHARE = 5e-7
 
-# Symbols: 0 for infrequent words, 1 for the end of a text, 2 for its beginning.
-_END, _BEGIN, _FIRST = 1, 2, 3
-_BITS = 14  # for a symbol
-# Distinct words or pairs that a task gathers before it sends their counts on.
+# Stand for the beginning and the end of a text among the hashes of words.
+_BEGIN, _END = 0x5851F42D4C957F2D, 0x14057B7EF767814F
+# Bits of a filter that tells tasks which runs may be in a table. It lets some others
+# pass, more of them the larger the table; the join with the table drops these.
+_FILTER_BITS = 27
+# Distinct runs that a task gathers before it sends their counts on.
 _GATHERED = 1 << 21
 
 
-class Level(NamedTuple):
-    """Contexts of one length. What a context leaves to its suffix is `rest`."""
-
-    contexts: np.ndarray
-    rest: np.ndarray
-    pairs: np.ndarray  # context and next symbol
-    share: np.ndarray
-
-
 class SuffixTree(NamedTuple):
     tokens: int  # in the training texts, ends included
     distinct: int
-    ends: int
-    common: np.ndarray  # hashes of common words, sorted
-    counts: np.ndarray
-    symbols: np.ndarray  # symbol of each common word
-    infrequent: int  # tokens that share symbol 0
-    root: np.ndarray  # probability of each symbol
-    levels: list[Level]
+    common: np.ndarray  # common runs of words, sorted
+    counts: np.ndarray  # how often each occurs if it is one word, else 0
+    weights: np.ndarray
+    longer: np.ndarray  # filter for runs of two and more words
+
+
+def _shifted(run):
+    """What a run adds to the hash of the run that is one word longer at its end.
+
+    A run's hash is its last word's XOR the shifted hash of the words before. As the
+    shift is linear, a table can take the first word off without knowing the others.
+    """
+    if isinstance(run, Column):
+        run = run.bitwiseXOR(F.shiftleft(run, 13))
+        run = run.bitwiseXOR(F.shiftrightunsigned(run, 7))
+        return run.bitwiseXOR(F.shiftleft(run, 17))
+    run = run ^ (run << np.uint64(13))
+    run = run ^ (run >> np.uint64(7))
+    return run ^ (run << np.uint64(17))
+
+
+def _tokens(of: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words with each text's beginning and end, and their places in their texts."""
+    size = np.diff(of.first) + 2
+    begin = np.cumsum(size) - size
+    row = np.empty(size.sum(), np.uint64)
+    place = np.arange(len(row)) - np.repeat(begin, size)
+    inner = np.ones(len(row), bool)
+    inner[begin] = inner[begin + size - 1] = False
+    row[inner] = of.ids
+    row[begin], row[begin + size - 1] = _BEGIN, _END
+    return row, place
+
+
+def _longer(row: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Runs that end at each token, from those of one word less."""
+    return row ^ _shifted(np.concatenate([runs[:1], runs[:-1]]))
 
 
-def _counts(docs: DataFrame, keys, columns: str = "key long, n long") -> DataFrame:
-    """How often each key occurs, summed first in the tasks and then over the cluster."""
+def _counts(docs: DataFrame, runs) -> DataFrame:
+    """How often each run occurs: key, context (the run without its last word), n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, np.ndarray]] = []
+        gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
-            key = np.concatenate([k for k, _ in gathered])
-            found, place = np.unique(key, return_inverse=True)
-            n = np.bincount(place, np.concatenate([n for _, n in gathered]), len(found))
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+            key, context, n = (np.concatenate(part) for part in zip(*gathered))
+            found, at, place = np.unique(key, return_index=True, return_inverse=True)
+            n = np.bincount(place, n, len(found)).astype(np.int64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(context[at].view(np.int64)), pa.array(n)], ["key", "context", "n"]
+            )
 
         for batch in batches:
             for piece in sliced(batch, "text"):
-                gathered.append(np.unique(keys(piece.column("text")), return_counts=True))
-                if sum(len(k) for k, _ in gathered) > _GATHERED:
+                key, context = runs(*_tokens(words(piece.column("text"))))
+                found, at, n = np.unique(key, return_index=True, return_counts=True)
+                gathered.append((found, context[at], n))
+                if sum(len(k) for k, _, _ in gathered) > _GATHERED:
                     yield merged()
                     gathered.clear()
         if gathered:
             yield merged()
 
-    return docs.select("text").mapInArrow(count, columns).groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(count, "key long, context long, n long")
+    return counted.groupBy("key", "context").agg(F.sum("n").alias("n"))
 
 
-def _as_array(keys: DataFrame, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    found = keys.select("key", "n").toArrow()
-    key, n = found["key"].to_numpy().view(dtype), found["n"].to_numpy()
-    order = np.argsort(key)
-    return key[order], n[order]
+def _filter(keys: DataFrame) -> np.ndarray:
+    slot = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
+    bits = keys.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    found = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    made = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    made[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return made
+
+
+def _may_have(made: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - _FILTER_BITS)
+    return (made[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _find(sought: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -104,89 +136,85 @@ def _find(sought: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(among[at] == sought, at, -1)
 
 
-def _symbol_rows(of: Words, common: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens as symbols with each text's end, their places in `common`, and where ends are."""
-    place = _find(of.ids, common)
-    symbol = np.where(place >= 0, symbols[place], 0) if len(common) else np.zeros(len(place), np.int64)
-    ends = of.first[1:]
-    end_at = ends + np.arange(len(ends))
-    return np.insert(symbol, ends, _END), np.insert(place, ends, -1), end_at
-
-
-def _contexts(row: np.ndarray, end_at: np.ndarray, depth: int) -> np.ndarray:
-    """The `depth` symbols before each token as one number; before a text there are beginnings."""
-    begin = np.concatenate([[0], end_at[:-1] + 1]) if len(end_at) else end_at
-    position = np.arange(len(row)) - np.repeat(begin, end_at - begin + 1)
-    context = np.zeros(len(row), np.int64)
-    for back in range(depth, 0, -1):
-        before = np.where(position >= back, row[np.maximum(np.arange(len(row)) - back, 0)], _BEGIN)
-        context = context << _BITS | before
-    return context
-
-
-def learn_suffix_tree(docs: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFrame]:
-    """Learn from the texts of `docs` (null: empty); also returns all word counts: key, n."""
-    counts = stored(_counts(docs, lambda text: words(text).ids), "word-counts")
-    ends = docs.count()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = total[0] + ends, total[1] + (ends > 0)
-    common, n = _as_array(counts.where(F.col("n") > tokens * COMMON_SHARE), np.uint64)
-    frequent = n > tokens * SYMBOL_SHARE
-    symbols = np.where(frequent, np.cumsum(frequent) + _FIRST - 1, 0)
-    root = np.bincount(symbols, n, _FIRST + frequent.sum())
-    root[_END] = ends + 1
-    infrequent = int(tokens - ends - n[frequent].sum()) + 1  # one for words not seen
-    root[0] = infrequent
-    tree = SuffixTree(tokens, distinct, ends, common, n, symbols, infrequent, root / root.sum(), [])
+def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
+    """Learn from the texts of `docs` (null: empty).
+
+    Also returns the whole tree as a table: key, n (how often it occurs if it is one
+    word, else 0), weight, often (how often it occurs).
+    """
     spark = docs.sparkSession
-    alphabet = common[frequent]
-    for length in range(1, depth + 1):
-        # Contexts grow from those that are kept.
-        known = spark.sparkContext.broadcast((alphabet, symbols[frequent], tree.levels[-1].contexts if tree.levels else None))
-
-        def keys(text: pa.Array, length: int = length, known=known) -> np.ndarray:
-            alphabet, own, shorter = known.value
-            row, _, end_at = _symbol_rows(words(text), alphabet, own)
-            context = _contexts(row, end_at, length)
-            if shorter is not None:
-                kept = _find(context & ((1 << _BITS * (length - 1)) - 1), shorter) >= 0
-                context, row = context[kept], row[kept]
-            return context << _BITS | row
-
-        tree.levels.append(_level(_counts(docs, keys), tree))
-    return tree, counts
-
-
-def _level(pairs: DataFrame, tree: SuffixTree) -> Level:
-    """Keep the contexts whose next symbols differ from what their suffix predicts."""
-    pairs = stored(pairs.withColumn("context", F.shiftright("key", _BITS)), "contexts")
-    sums = pairs.groupBy("context").agg(F.sum("n").alias("total"))
-    sums = sums.where(F.col("total") > tree.tokens * CONTEXT_SHARE)
-    found = pairs.where(F.col("n") > tree.tokens * PAIR_SHARE).join(sums, "context").select("key", "n", "context", "total").toArrow()
-    key, n, context, total = (found[c].to_numpy() for c in ("key", "n", "context", "total"))
+
+    def single(row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return row, np.zeros(len(row), np.uint64)
+
+    counted = stored(_counts(docs, single), "word-counts")
+    begin = F.col("key") == _BEGIN
+    total = counted.where(~begin).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct = total
+    # `suffix` is a run without its first word.
+    level = counted.select("key", "n", F.lit(0).cast("long").alias("suffix"), ((F.col("n") - DISCOUNT) / (tokens + 1)).alias("chance"))
+    entry = lambda df, key, n, weight, often: df.select(
+        F.col(key).alias("key"), n.cast("long").alias("n"), weight.alias("weight"), F.col(often).alias("often")
+    )
+    none = F.lit(0)
+    entries = [entry(level.where(~begin), "key", F.col("n"), F.log10("chance"), "n")]
+    grown = level.where(F.col("n") >= LEAST_CONTEXT)
+    length = 1
+    while length <= DEPTH:
+        grown = stored(grown.select(F.col("key").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("shorter")), "grown")
+        if grown.isEmpty():
+            break
+        known = spark.sparkContext.broadcast(_filter(grown.select(F.col("context").alias("key"))))
+
+        def runs(row: np.ndarray, place: np.ndarray, length: int = length, known=known) -> tuple[np.ndarray, np.ndarray]:
+            before = row
+            for _ in range(length - 1):
+                before = _longer(row, before)
+            at = np.flatnonzero(place >= length)
+            context = before[at - 1]
+            has = _may_have(known.value, context)
+            return row[at[has]] ^ _shifted(context[has]), context[has]
+
+        pairs = _counts(docs, runs).where(F.col("n") >= LEAST_PAIR)
+        level, contexts = _level(pairs, grown, level)
+        if contexts.isEmpty():
+            break
+        entries += [entry(level, "key", none, F.col("weight"), "n"), entry(contexts, "context", none, F.log10("rest"), "total")]
+        kept = contexts.select(F.col("context").alias("suffix"))
+        grown = level.where(F.col("n") >= LEAST_CONTEXT).join(kept, "suffix", "left_semi")
+        length += 1
+    table = entries[0]
+    for more in entries[1:]:
+        table = table.unionAll(more)
+    table = table.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"), F.max("often").alias("often"))
+    table = stored(table, "suffix-tree")
+    common = table.where(F.col("often") > tokens * COMMON_SHARE).toArrow()
+    key = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
-    key, n, context, total = key[order], n[order], context[order], total[order]
-    contexts, first, place, size = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
-    share = np.maximum(n - DISCOUNT, 0) / total
-    rest = 1 - np.bincount(place, share, len(contexts))
-    expected = _chance(tree, context, key & ((1 << _BITS) - 1), len(tree.levels))
-    divergence = np.bincount(place, n * np.log(n / total / expected), len(contexts))
-    # A context costs a parameter for each next symbol, which its fit must outweigh.
-    kept = divergence > 0.5 * size * np.log(np.maximum(total[first], 2))
-    return Level(contexts[kept], rest[kept], key[kept[place]], share[kept[place]])
-
-
-def _chance(tree: SuffixTree, context: np.ndarray, symbol: np.ndarray, depth: int) -> np.ndarray:
-    """Probability of each symbol after its context, by the longest suffix that the tree has."""
-    chance = tree.root[symbol]
-    for length, level in enumerate(tree.levels[:depth], 1):
-        suffix = context & ((1 << _BITS * length) - 1)
-        state = _find(suffix, level.contexts)
-        has = np.flatnonzero(state >= 0)
-        pair = _find(suffix[has] << _BITS | symbol[has], level.pairs)
-        seen = np.where(pair >= 0, level.share[pair], 0) if len(level.share) else 0
-        chance[has] = seen + level.rest[state[has]] * chance[has]
-    return chance
+    n, weight = (common[c].to_numpy()[order] for c in ("n", "weight"))
+    return SuffixTree(tokens, distinct, key[order], n, weight, _filter(table.where("n = 0"))), table
+
+
+def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts whose next words differ from what their suffix predicts.
+
+    Returns their runs with a next word, and the contexts: what one leaves to its suffix is `rest`.
+    """
+    word = F.col("key").bitwiseXOR(_shifted(F.col("context")))
+    pairs = pairs.join(grown, "context").withColumn("suffix", word.bitwiseXOR(_shifted(F.col("shorter")))).drop("shorter")
+    expected = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected"))
+    pairs = stored(pairs.join(expected, "suffix"), "runs")
+    share = (F.col("n") - DISCOUNT) / F.col("total")
+    contexts = pairs.groupBy("context", "total").agg(
+        (1 - F.sum(share)).alias("rest"), F.count("*").alias("size"),
+        F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("divergence"),
+    )
+    # A context costs a parameter for each next word, which its fit must outweigh.
+    contexts = contexts.where(F.col("divergence") > 0.5 * F.col("size") * F.log("total"))
+    contexts = stored(contexts.select("context", "total", "rest"), "contexts")
+    level = pairs.join(contexts.select("context", "rest"), "context").withColumn("chance", share + F.col("rest") * F.col("expected"))
+    weight = F.log10(F.col("chance") / F.col("expected") / F.col("rest"))
+    return stored(level.select("key", "n", "suffix", "chance", weight.alias("weight")), "level"), contexts
 
 
 def _base(n, tree: SuffixTree):
@@ -194,7 +222,7 @@ def _base(n, tree: SuffixTree):
     return (n + 0.1) / (tree.tokens + 0.1 * (tree.distinct + 1))
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFrame:
     """The log10 probability of each text: the columns of `docs` but text, and what follows.
 
     n_tokens counts the words and the end of the text, n_known those that occur in the
@@ -203,48 +231,53 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFra
     end. Existing columns with these names are replaced, repeated rows are kept.
     """
     known = docs.sparkSession.sparkContext.broadcast(tree)
-    # Probability of a word inside the symbol that infrequent words share.
-    infrequent = tree.infrequent
-    inside = lambda n: (n - DISCOUNT) / infrequent
-    rare_words = max(1, tree.distinct - int((tree.symbols > 0).sum()))
-    unseen = (DISCOUNT * rare_words + 1) / infrequent
 
     def compute(column: pa.Array) -> list[pa.Array]:
         tree = known.value
         of = words(column)
-        row, place, end_at = _symbol_rows(of, tree.common, tree.symbols)
-        chance = _chance(tree, _contexts(row, end_at, len(tree.levels)), row, len(tree.levels))
-        score, base = np.log10(chance), np.zeros(len(row))
-        seen = place >= 0
-        n = tree.counts[place[seen]] if len(tree.counts) else np.zeros(0)
-        base[seen] = np.log10(_base(n, tree))
-        score[seen] += np.where(row[seen] == 0, np.log10(np.maximum(n - DISCOUNT, DISCOUNT) / infrequent), 0)
-        base[end_at] = np.log10(_base(tree.ends, tree))
-        text = np.repeat(np.arange(len(column)), np.diff(of.first) + 1)
-        add = lambda x: pa.array(np.bincount(text, x, len(column)))
-        seen[end_at] = tree.ends > 0
-        rest = np.ones(len(row), bool)
-        rest[end_at] = False
-        rest &= place < 0
-        first = np.concatenate([[0], np.cumsum(np.bincount(text, rest, len(column)))]).astype(np.int32)
-        rare = of.ids[np.delete(rest, end_at)].view(np.int64)
-        size = (np.diff(of.first) + 1).astype(np.int64)
-        return [pa.array(size), add(seen).cast("int64"), add(base), add(score), pa.ListArray.from_arrays(first, pa.array(rare))]
-
-    added = "n_tokens long, n_known long, base_score double, score double, _rare array<long>"
+        row, place = _tokens(of)
+        text = np.repeat(np.arange(len(column)), np.diff(of.first) + 2)
+        score, base = np.zeros(len(row)), np.zeros(len(row))
+        at, runs, length = np.arange(len(row)), row, 1
+        asked = []
+        while len(at):
+            found = _find(runs[at], tree.common)
+            has = found >= 0
+            score[at[has]] += tree.weights[found[has]]
+            if length == 1:
+                seen = has & (place > 0)
+                base[seen] = np.log10(_base(tree.counts[found[seen]], tree))
+                rare = ~has & (place > 0)
+            asked.append((text[at[~has]], runs[at[~has]]))
+            # A run is in the tree only if the same without its first word is.
+            runs = _longer(row, runs)
+            at = at[place[at] >= length]
+            at = at[_may_have(tree.longer, runs[at])]
+            length += 1
+        of_text, keys = (np.concatenate(part) for part in zip(*asked)) if asked else (np.zeros(0, int), np.zeros(0, np.uint64))
+        order = np.argsort(of_text, kind="stable")
+        first = np.searchsorted(of_text[order], np.arange(len(column) + 1)).astype(np.int32)
+        add = lambda x: np.bincount(text, x, len(column))
+        whole = lambda x: pa.array(add(x).astype(np.int64))
+        lists = pa.ListArray.from_arrays(first, pa.array(keys[order].view(np.int64)))
+        return [whole(place > 0), whole(seen), pa.array(add(base)), pa.array(add(score)), whole(rare), lists]
+
+    added = "n_tokens long, n_known long, base_score double, score double, _rare long, _asked array<long>"
     scored = with_columns(docs, "text", StructType.fromDDL(added), compute).drop("text", "train_tokens")
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    # Words too rare to travel are looked up by a join, each once for a text and word.
-    rare = scored.select("_row", F.explode("_rare").alias("key"))
-    found = F.coalesce("n", F.lit(0))
-    rare = rare.join(counts, "key", "left").groupBy("_row").agg(
-        F.count("n").alias("more"),
-        F.sum(F.log10(_base(found, tree))).alias("more_base"),
-        F.sum(F.log10(F.when(found > 0, inside(found)).otherwise(unseen))).alias("more_score"),
+    asked = scored.select("_row", F.explode("_asked").alias("key")).join(table, "key")
+    more = asked.groupBy("_row").agg(
+        F.count_if(F.col("n") > 0).alias("more"),
+        F.sum(F.when(F.col("n") > 0, F.log10(_base(F.col("n"), tree))).otherwise(0.0)).alias("more_base"),
+        F.sum("weight").alias("more_score"),
     )
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    own = [f"`{c}`" for c in scored.columns if c not in {"n_tokens", "n_known", "base_score", "score", "_rare", "_row"}]
-    return scored.join(rare, "_row", "left").select(
-        *own, "n_tokens", plus("n_known", "more"), F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"),
+    # Words that the training texts do not have share what was taken off the others.
+    unseen = float(np.log10((DISCOUNT * tree.distinct + 1) / (tree.tokens + 1)))
+    or_none = lambda c: F.coalesce(c, F.lit(0))
+    new = F.col("_rare") - or_none("more")
+    own = [f"`{c}`" for c in scored.columns if c not in {"n_tokens", "n_known", "base_score", "score", "_rare", "_asked", "_row"}]
+    return scored.join(more, "_row", "left").select(
+        *own, "n_tokens", (F.col("n_known") + or_none("more")).alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + or_none("more_base") + new * float(np.log10(_base(0, tree)))).alias("base_score"),
+        (F.col("score") + or_none("more_score") + new * unseen).alias("score"),
     )

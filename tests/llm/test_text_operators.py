@@ -135,6 +135,16 @@ def test_language_model_is_a_distribution_that_beats_word_counts(spark):
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in score_texts(docs, nothing, none).collect())
 
 
+def test_contexts_need_no_share_of_the_corpus(spark):
+    rng = random.Random(9)
+    rows = [" ".join(f"w{rng.randrange(500)}" for _ in range(2000)) for _ in range(300)]
+    rows += ["kappa lambda", "omega sigma"] * 30
+    tree, table = learn_suffix_tree(frame(spark, rows))
+    asked = frame(spark, ["kappa lambda", "kappa sigma"])
+    usual, odd = (r.score for r in score_texts(asked, tree, table).orderBy("doc_id").collect())
+    assert usual > odd + 1
+
+
 def test_languages_and_spans(spark):
     sample = {
         "aa": "ostra velka mindo tarsil", "bb": "quuxi zzepo wwaku jjixo", "cc": "жадно весна моряк",
