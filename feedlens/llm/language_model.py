@@ -2,7 +2,8 @@
 
 The next word depends on as many of the words before it as the corpus has evidence
 for. Contexts are grown one word at a time; one is kept if the words that follow it
-differ enough from those that follow its own suffix. At each word of a text, the longest kept suffix of what comes before counts.
+differ enough from those that follow its own suffix, and growth ends when no context
+is kept. At each word of a text, the longest kept suffix of what comes before counts.
 
 The tree is a stored table with a weight for each run of words. The weights are such
 that the log-probability of a text is the sum over all its runs that the table has.
@@ -26,8 +27,6 @@ from feedlens.llm.storage import stored
 # How often a context must occur to be tested, and a word after it to count on its own.
 LEAST_CONTEXT = 10
 LEAST_PAIR = 2
-# Longest context, in words.
-DEPTH = 2
 # Taken off each count and given to what has not been seen.
 DISCOUNT = 0.5
 # Runs that make up more than this share of all tokens travel to the tasks: at most 2
@@ -160,7 +159,7 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     entries = [entry(level.where(~begin), "key", F.col("n"), F.log10("chance"), "n")]
     grown = level.where(F.col("n") >= LEAST_CONTEXT)
     length = 1
-    while length <= DEPTH:
+    while True:
         grown = stored(grown.select(F.col("key").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("shorter")), "grown")
         if grown.isEmpty():
             break

@@ -145,6 +145,16 @@ def test_contexts_need_no_share_of_the_corpus(spark):
     assert usual > odd + 1
 
 
+def test_contexts_are_as_long_as_the_evidence_for_them(spark):
+    rng = random.Random(10)
+    before = [" ".join(rng.choices(["kappa", "omega"], k=3)) for _ in range(800)]
+    rows = [f"{b} {'lambda' if b == 'kappa kappa kappa' else 'sigma'}" for b in before]
+    tree, table = learn_suffix_tree(frame(spark, rows))
+    asked = frame(spark, ["kappa kappa kappa lambda", "kappa kappa kappa sigma"])
+    usual, odd = (r.score for r in score_texts(asked, tree, table).orderBy("doc_id").collect())
+    assert usual > odd + 1
+
+
 def test_languages_and_spans(spark):
     sample = {
         "aa": "ostra velka mindo tarsil", "bb": "quuxi zzepo wwaku jjixo", "cc": "жадно весна моряк",
