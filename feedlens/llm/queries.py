@@ -11,14 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.collocations import collocations
 from feedlens.llm.decontamination import find_matches, words_hit
 from feedlens.llm.exact_search import top_k
+from feedlens.llm.fill_in_middle import fill_in_middle, restore_texts
 from feedlens.llm.language_id import identify_languages, learn_languages
 from feedlens.llm.language_model import learn_suffix_tree, score_texts
 from feedlens.llm.near_duplicates import near_duplicates
 from feedlens.llm.sampling import fold
 from feedlens.llm.source_mixing import mix_sources, word_count
+from feedlens.llm.storage import new_folder
 from feedlens.llm.token_attribution import count_tokens, section_rows
+from feedlens.llm.token_shards import read_documents, write_token_shards
 from feedlens.llm.toxicity import learn_toxicity, score_toxicity
 from feedlens.llm.url_rules import judge_urls
 from feedlens.sources.tables import read_table
@@ -121,3 +125,28 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "matches",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together most, over all documents."""
+    return collocations(read_table(spark, folder, "documents", ["text", "lang"]), least=100, longest=5, top=2000)
+
+
+def filled_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the output and of the text read back."""
+    made = restore_texts(fill_in_middle(read_table(spark, folder, "documents", ["doc_id", "text"])).drop("text"))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in new shard files of token ids.
+
+    The tokenizer lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        tokenizer = definition.read()
+    shards = new_folder(spark, "tokens")
+    write_token_shards(read_table(spark, folder, "documents", ["doc_id", "text"]), tokenizer, shards)
+    ids = read_documents(spark, shards)
+    return ids.select("doc_id", "start", F.size("tokens").cast("long").alias("n_tokens"), F.col("crc32").alias("ids_crc32"))

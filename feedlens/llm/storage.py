@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.common import persist_table, shared_root
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of the shared location that nothing has written to yet."""
+    return f"{shared_root(spark)}/feedlens/llm/{name}-{uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder of the shared location and return the written table.
 
     Later steps neither repeat the work nor depend on the executors that did it.
     The folder belongs to the session's checkpoint location and is cleared with it.
     """
-    return persist_table(df, f"{shared_root(df.sparkSession)}/feedlens/llm/{name}-{uuid4().hex}")
+    return persist_table(df, new_folder(df.sparkSession, name))
