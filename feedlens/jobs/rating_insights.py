@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sql_fragments as q
 from feedlens.jobs.common import shared_root
+from feedlens.operators.asof import latest_elsewhere
 from feedlens.plans import activity, adjusted_scores, monthly, movie_similarity
 from feedlens.plans import ratings as plans
 from feedlens.sources import read_table
@@ -175,6 +176,21 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.user_sessions(r)
 
 
+def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The most rating sessions open in one second of each UTC day, to size the service."""
+    return activity.peak_open_sessions(user_sessions(spark, folder))
+
+
+def latest_rating_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating beside the movie's latest one from another source file, at most a day older.
+
+    Shows whether the sources agree. Ratings without a value or a time are left out.
+    """
+    r = plans.counted(read_table(spark, folder, "ratings", [*_COLUMNS["ratings"], "shard"]))
+    found = latest_elsewhere(r, "movie_id", "ts", "shard", "rating", activity.DAY_SECONDS)
+    return found.withColumnRenamed("other_value", "other_rating")
+
+
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar movies of each movie by cosine over common raters."""
     (r,) = _read(spark, folder, "ratings")
@@ -388,6 +404,27 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n,
 FROM r JOIN s USING (user_id, ts) GROUP BY user_id, sid
 """
 
+PEAK_OPEN_SESSIONS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL}),
+d AS (SELECT user_id, unnest(generate_series(session_start // 86400, session_end // 86400)) AS d, session_start, session_end FROM s),
+p AS (SELECT *, greatest(session_start, d * 86400) AS first_second FROM d),
+o AS (SELECT t.d, t.first_second AS sec, count(*) AS n
+      FROM (SELECT DISTINCT d, first_second FROM p) t
+      JOIN p ON p.d = t.d AND t.first_second BETWEEN p.session_start AND p.session_end GROUP BY ALL),
+k AS (SELECT d, sec, n, row_number() OVER (PARTITION BY d ORDER BY n DESC, sec) AS place FROM o)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, (SELECT count(*) FROM p WHERE p.d = k.d) AS n_sessions, n AS peak, sec AS peak_at
+FROM k WHERE place = 1
+"""
+
+LATEST_RATING_ELSEWHERE_SQL = """
+WITH c AS (SELECT user_id, movie_id, rating, ts, shard FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL),
+m AS (SELECT a.movie_id, a.ts, a.shard, max({'ts': b.ts, 'rating': b.rating}) AS best
+      FROM (SELECT DISTINCT movie_id, ts, shard FROM c) a
+      JOIN c b ON b.movie_id = a.movie_id AND b.shard <> a.shard AND b.ts BETWEEN a.ts - 86400 AND a.ts
+      GROUP BY ALL)
+SELECT c.*, best.ts AS other_ts, best.rating AS other_rating FROM c LEFT JOIN m USING (movie_id, ts, shard)
+"""
+
 SIMILAR_MOVIES_SQL = """
 WITH s AS (SELECT user_id, movie_id, avg(rating) AS score FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2),
 p AS (SELECT a.movie_id AS m1, b.movie_id AS m2, sum(a.score * b.score) AS dot, sum(a.score * a.score) AS qa,

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.jobs.common import job_dir, shared_root
 from feedlens.jobs.rating_reports import YEARLY_RATINGS_SQL
 from feedlens.jobs.loading import LOAD_RATING_FILES_SQL
+from feedlens.jobs.rating_insights import USER_SESSIONS_SQL
 from feedlens.sources import table_path
+from feedlens.streaming import deliveries
 from feedlens.streaming import jobs as streams
 
 
@@ -67,6 +69,31 @@ def late_rating_watermark_counts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_hourly_counts(spark, f"{out}/hourly")
 
 
+def rating_stream_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating of the stream once, without deliveries repeated within a week."""
+    out = job_dir(spark, "rating_stream_without_repeats", folder)
+    stream = _stream(spark, folder, "ratings")
+    streams.run_to_end(deliveries.start_without_repeats(stream, f"{out}/deliveries", f"{out}/checkpoint"))
+    return deliveries.read_without_repeats(spark, f"{out}/deliveries")
+
+
+def live_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating sessions of each user kept up to date from the stream, late ratings included."""
+    out = job_dir(spark, "live_user_sessions", folder)
+    stream = _stream(spark, folder, "ratings")
+    streams.run_to_end(deliveries.start_live_sessions(stream, f"{out}/parts", f"{out}/checkpoint"))
+    return deliveries.read_live_sessions(spark, f"{out}/parts")
+
+
+def source_switches_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings after which the same user goes on in another source file within an hour."""
+    out = job_dir(spark, "source_switches_stream", folder)
+    stream = _stream(spark, folder, "ratings")
+    query = deliveries.start_source_switches(stream, f"{out}/received", f"{out}/switches", f"{out}/checkpoint")
+    streams.run_to_end(query)
+    return deliveries.read_source_switches(spark, f"{out}/switches")
+
+
 # ---------------------------------------------------------------- result SQL
 
 RATING_STREAM_INGEST_SQL = LOAD_RATING_FILES_SQL
@@ -75,3 +102,19 @@ STREAMING_DAILY_MOVIE_COUNTS_SQL = """
 SELECT CAST(make_timestamp(ts * 1000000) AS DATE) AS day, movie_id, count(*) AS n, avg(rating) AS avg_rating
 FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 """
+
+RATING_STREAM_WITHOUT_REPEATS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, movie_id, rating, ts, shard, arrived_at FROM ratings),
+l AS (SELECT *, lag(arrived_at) OVER (PARTITION BY user_id, movie_id, rating, ts, shard ORDER BY arrived_at) AS prev FROM d)
+SELECT * EXCLUDE (prev) FROM l WHERE prev IS NULL OR arrived_at > prev + INTERVAL 7 DAY
+"""
+LIVE_USER_SESSIONS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL})
+SELECT s.*, (SELECT max(arrived_at) FROM ratings r WHERE r.user_id = s.user_id AND r.ts BETWEEN s.session_start AND s.session_end)
+       AS last_arrived_at
+FROM s
+"""
+SOURCE_SWITCHES_STREAM_SQL = """
+SELECT user_id, movie_id, rating, ts, shard, arrived_at FROM ratings r
+WHERE EXISTS (SELECT 1 FROM ratings o WHERE o.user_id = r.user_id AND o.shard <> r.shard AND o.ts BETWEEN r.ts + 1 AND r.ts + 3600)
+"""

@@ -1,12 +1,12 @@
 """Per-key timelines over the rating facts: running means, gaps between ratings, sessions.
 
-All three use the bucketed two-level scans of `feedlens.operators.ordered`, so a
+They use the bucketed two-level scans of `feedlens.operators.ordered`, so a
 movie or user holding a large share of the ratings is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.ordered import (
@@ -70,16 +70,16 @@ def user_rating_gaps(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataFra
     return joined.select("user_id", "movie_id", "ts", "gap_seconds")
 
 
-def user_sessions(
-    ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
+def rows_with_session(
+    ratings: DataFrame, *more: str, gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """user_id, session_start, session_end, n, n_movies per session of one user.
+    """user_id, movie_id, ts, the columns `more` and session_start of every rating with a time.
 
     A session starts at a time more than `gap` seconds after the user's previous
     rating time. Rows with equal times always share a session.
     """
     r = with_bucket(
-        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts"),
+        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts", *more),
         "user_id",
         "ts",
         width,
@@ -92,9 +92,48 @@ def user_sessions(
     sessions = last_marked(starts, "user_id", "ts", "is_start", width, keep_bucket=True).select(
         "user_id", BUCKET_COLUMN, "ts", F.col("marked_ts").alias("session_start")
     )
-    tagged = r.join(sessions, ["user_id", BUCKET_COLUMN, "ts"])
-    return tagged.groupBy("user_id", "session_start").agg(
+    return r.join(sessions, ["user_id", BUCKET_COLUMN, "ts"]).drop(BUCKET_COLUMN)
+
+
+def user_sessions(
+    ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
+) -> DataFrame:
+    """user_id, session_start, session_end, n, n_movies per session of one user."""
+    return rows_with_session(ratings, gap=gap, width=width).groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n"),
         F.countDistinct("movie_id").alias("n_movies"),
     )
+
+
+DAY_SECONDS = 86_400
+
+
+def peak_open_sessions(sessions: DataFrame) -> DataFrame:
+    """day (UTC), n_sessions, peak, peak_at of `sessions` (session_start, session_end).
+
+    A session is open in every second from its start to its end. `n_sessions` counts those
+    open at some time of the day, `peak` is the most in one second, `peak_at` the first such
+    second. A session counts on each day that it touches, so every day is swept by itself:
+    starts add one, ends take one away, and they are summed by second beforehand, which
+    leaves a sweep at most one point for each second of its day.
+    """
+    first, last = (F.floor(F.col(c) / DAY_SECONDS) for c in ("session_start", "session_end"))
+    by_day = sessions.select("session_start", "session_end", F.explode(F.sequence(first, last)).alias("day"))
+    midnight = F.col("day") * DAY_SECONDS
+    opened = F.struct(F.greatest("session_start", midnight).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("opened"))
+    closed = F.struct((F.col("session_end") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("opened"))
+    changes = by_day.select("day", F.inline(F.array(opened, closed)))
+    # An end at or after the next midnight changes nothing on this day.
+    changes = changes.where((F.col("opened") == 1) | (F.col("at") < midnight + DAY_SECONDS))
+    by_second = changes.groupBy("day", "at").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+    until = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    open_now = by_second.withColumn("open", F.sum("change").over(until))
+    first_peak = F.min(F.struct((-F.col("open")).alias("negative"), "at"))
+    swept = open_now.groupBy("day").agg(F.sum("opened").alias("n_sessions"), first_peak.alias("top"))
+    return swept.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        "n_sessions",
+        (-F.col("top.negative")).alias("peak"),
+        F.col("top.at").alias("peak_at"),
+    )
