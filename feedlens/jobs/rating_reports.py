@@ -25,11 +25,13 @@ from feedlens.jobs.loading import LOAD_RATING_FILES_SQL, load_lines
 from feedlens.operators.ordered import numbered
 from feedlens.operators.relational import union_all
 from feedlens.plans import ratings as plans
-from feedlens.sinks import fmt_number, fmt_text, key, ordered_lines, write_lines
+from feedlens.sinks import fmt_number, fmt_text, key, ordered_lines
 from feedlens.sources import parse_lenient, read_table
 
 # What follows the best title in the title report's trailer.
-TOP_TITLE_SENTENCE = "Best mean of all titles with {min_count} or more ratings: %.2f"
+TOP_TITLE_SENTENCE = (
+    "is the highest rated movie with an average rating of {mean} among movies with at least {min_count} ratings."
+)
 # Headers of the pipe-separated shard reports.
 MOVIE_HEADER = "MovieID|Title|AvgRating|Count"
 GENRE_HEADER = "Genre|AvgRating|Count"
@@ -59,84 +61,101 @@ def _band_rank(c: str) -> Column:
 # ---------------------------------------------------------------- directory reports
 
 
+def _labelled(label: str, template: str, *fields: Column) -> Column:
+    """The label, a tab and `template` with the fields, which are texts."""
+    return F.concat(F.col(label), F.lit("\t"), F.format_string(template, *fields))
+
+
+def title_ratings_lines(stats: DataFrame, min_count: int = plans.MIN_SUPPORT) -> DataFrame:
+    """Title report: `title<TAB>Average rating: 4.3 (Total ratings: 12)`.
+
+    When a title has `min_count` ratings or more, a blank line and the best title with its
+    mean follow.
+    """
+    before, after = TOP_TITLE_SENTENCE.format(mean="\n", min_count=min_count).split("\n")
+    sentence = F.concat(F.col("title"), F.lit(f"\t{before}"), fmt_number("avg_rating", 2), F.lit(after))
+    return ordered_lines(
+        stats,
+        _labelled("title", "Average rating: %s (Total ratings: %s)", fmt_number("avg_rating", 1), fmt_text("n")),
+        [key("title")],
+        trailer=plans.top_title(stats, min_count),
+        trailer_line=[F.lit(""), sentence],
+    )
+
+
+def directory_genre_lines(stats: DataFrame) -> DataFrame:
+    """Genre report: `genre<TAB>Avg: 4.25, Count: 12`."""
+    line = _labelled("genre", "Avg: %s, Count: %s", fmt_number("avg_rating", 2), fmt_text("n"))
+    return ordered_lines(stats, line, [key("genre")])
+
+
+def title_gender_lines(stats: DataFrame) -> DataFrame:
+    """Title report of mean rating by gender: `title<TAB>Male: 4.25, Female: 3.50`."""
+    line = _labelled("title", "Male: %s, Female: %s", fmt_number("male_avg", 2), fmt_number("female_avg", 2))
+    return ordered_lines(stats, line, [key("title")])
+
+
+def title_age_lines(stats: DataFrame) -> DataFrame:
+    """Wide title report by age band: `title<TAB>0-18: x 18-35: x 35-50: x 50+: x`, NA when empty."""
+    cells = [fmt_number(c, 2, "NA") for c in ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")]
+    return ordered_lines(stats, _labelled("title", "0-18: %s 18-35: %s 35-50: %s 50+: %s", *cells), [key("title")])
+
+
 def publish_title_ratings(
     ratings: DataFrame, movies: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
 ) -> DataFrame:
-    """Title report: `title<TAB>Average rating: %.1f (Total ratings: %d)`.
+    """Store the table and the text of `title_ratings_lines`; return the stored table.
 
-    `ratings` are parsed rating rows or their (user, movie) pairs. When a title
-    has `min_count` ratings or more, a blank line and the best title with its
-    mean follow. Returns the stored table title, avg_rating, n.
+    `ratings` are parsed rating rows or their (user, movie) pairs.
     """
     stats = persist_table(plans.title_ratings(ratings, movies), f"{out}/table")
-    best = plans.top_title(stats, min_count)
-    sentence = TOP_TITLE_SENTENCE.format(min_count=min_count)
-    report = ordered_lines(
-        stats,
-        F.concat(
-            F.col("title"),
-            F.lit("\t"),
-            F.format_string("Average rating: %.1f (Total ratings: %d)", "avg_rating", "n"),
-        ),
-        [key("title")],
-        trailer=best,
-        trailer_line=F.concat(
-            F.lit("\n"), F.col("title"), F.lit("\t"), F.format_string(sentence, "avg_rating")
-        ),
-    )
-    report.write.mode("overwrite").text(f"{out}/report")
+    title_ratings_lines(stats, min_count).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
 def publish_directory_genre_ratings(ratings: DataFrame, movies: DataFrame, out: str) -> DataFrame:
-    """Genre report: `genre<TAB>Avg: %.2f, Count: %d`."""
+    """Store the table and the text of `directory_genre_lines`; return the stored table."""
     stats = persist_table(plans.genre_ratings(ratings, movies), f"{out}/table")
-    write_lines(
-        stats,
-        f"{out}/report",
-        F.concat(F.col("genre"), F.lit("\t"), F.format_string("Avg: %.2f, Count: %d", "avg_rating", "n")),
-        [key("genre")],
-    )
+    directory_genre_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
 def publish_title_gender(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
-    """Title report of mean rating by gender: `title<TAB>Male: %.2f, Female: %.2f`."""
+    """Store the table and the text of `title_gender_lines`; return the stored table."""
     stats = persist_table(plans.title_gender_ratings(ratings, users, movies), f"{out}/table")
-    write_lines(
-        stats,
-        f"{out}/report",
-        F.concat(
-            F.col("title"),
-            F.lit("\t"),
-            F.format_string("Male: %.2f, Female: %.2f", "male_avg", "female_avg"),
-        ),
-        [key("title")],
-    )
+    title_gender_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
 def publish_title_age(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, out: str
 ) -> DataFrame:
-    """Wide title report by age band: `title<TAB>0-18: x 18-35: x 35-50: x 50+: x`, NA when empty."""
+    """Store the table and the text of `title_age_lines`; return the stored table."""
     stats = persist_table(plans.title_age_ratings(ratings, users, movies), f"{out}/table")
-    cells = [fmt_number(c, 2, "NA") for c in ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")]
-    write_lines(
-        stats,
-        f"{out}/report",
-        F.concat(
-            F.col("title"),
-            F.lit("\t"),
-            F.format_string("0-18: %s 18-35: %s 35-50: %s 50+: %s", *cells),
-        ),
-        [key("title")],
-    )
+    title_age_lines(stats).write.mode("overwrite").text(f"{out}/report")
     return stats
 
 
+def publish_directory_reports(
+    lines: DataFrame, movies: DataFrame, users: DataFrame, out: str, min_count: int = plans.MIN_SUPPORT
+) -> dict[str, DataFrame]:
+    """Publish the four directory reports from raw lines, each under `out`; their tables by name.
+
+    Lines that are not ratings are skipped. An error in one report ends the run.
+    """
+    # The raw lines are parsed once and reduced to (user, movie) sums and counts,
+    # which all four reports aggregate further.
+    pairs = persist_table(plans.rating_pairs(parse_lenient(lines)), f"{out}/_rating_pairs")
+    return {
+        "title_ratings": publish_title_ratings(pairs, movies, f"{out}/title_ratings", min_count),
+        "genre_ratings": publish_directory_genre_ratings(pairs, movies, f"{out}/genre_ratings"),
+        "title_gender": publish_title_gender(pairs, movies, users, f"{out}/title_gender"),
+        "title_age": publish_title_age(pairs, movies, users, f"{out}/title_age"),
+    }
+
+
 # ---------------------------------------------------------------- shard reports
 
 
@@ -317,6 +336,11 @@ def publish_reports_from_lines(
         "occupation_ratings": occupation_ratings_lines(tables["occupation_ratings"]),
         "yearly_ratings": yearly_ratings_lines(tables["yearly_ratings"]),
     }
+    return _numbered_lines(published)
+
+
+def _numbered_lines(published: dict[str, DataFrame]) -> DataFrame:
+    """report, line_no, line of all reports."""
     return union_all(*[
         numbered(text, "line_no").select(F.lit(name).alias("report"), "line_no", F.col("value").alias("line"))
         for name, text in published.items()
@@ -384,16 +408,22 @@ def directory_reports_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Run the four directory-scan reports under one output root; report, n_rows per output."""
     lines, movies, users = _read(spark, folder, "rating_lines", "movies", "users")
     root = job_dir(spark, "directory_reports_batch", folder)
-    # The raw lines are parsed once and reduced to (user, movie) sums and counts,
-    # which all four reports aggregate further.
-    pairs = persist_table(plans.rating_pairs(parse_lenient(lines)), f"{root}/_rating_pairs")
-    tables = {
-        "title_ratings": publish_title_ratings(pairs, movies, f"{root}/title_ratings"),
-        "genre_ratings": publish_directory_genre_ratings(pairs, movies, f"{root}/genre_ratings"),
-        "title_gender": publish_title_gender(pairs, movies, users, f"{root}/title_gender"),
-        "title_age": publish_title_age(pairs, movies, users, f"{root}/title_age"),
-    }
-    return _report_sizes(spark, tables)
+    return _report_sizes(spark, publish_directory_reports(lines, movies, users, root))
+
+
+def directory_reports_from_files(
+    spark: SparkSession, folder: str, min_count: int = plans.MIN_SUPPORT
+) -> DataFrame:
+    """Run the four directory reports from the raw text lines; report, line_no, line."""
+    lines, movies, users = _read(spark, folder, "rating_lines", "movies", "users")
+    shared_root(spark)
+    tables = publish_directory_reports(lines, movies, users, job_dir(spark, "directory_reports_from_files", folder), min_count)
+    return _numbered_lines({
+        "title_ratings": title_ratings_lines(tables["title_ratings"], min_count),
+        "genre_ratings": directory_genre_lines(tables["genre_ratings"]),
+        "title_gender": title_gender_lines(tables["title_gender"]),
+        "title_age": title_age_lines(tables["title_age"]),
+    })
 
 
 def movie_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -585,8 +615,8 @@ SELECT '{report}' AS report, 1 AS line_no, '{header}' AS line
 UNION ALL SELECT '{report}', 1 + row_number() OVER (ORDER BY {order}), {line} FROM ({table})"""
 
 
-def _mean_sql(column: str) -> str:
-    return f"CAST(CAST(round(CAST({column} AS DECIMAL(38, 12)), 4) AS DECIMAL(38, 4)) AS VARCHAR)"
+def _mean_sql(column: str, decimals: int = DECIMALS) -> str:
+    return f"CAST(CAST(round(CAST({column} AS DECIMAL(38, 12)), {decimals}) AS DECIMAL(38, {decimals})) AS VARCHAR)"
 
 
 def _text_sql(column: str) -> str:
@@ -619,3 +649,25 @@ SELECT 'movie_ratings', (SELECT count(*) + 2 FROM ({MOVIE_RATINGS_SQL})),
        'TOP_MOVIE(minRatings={FILE_REPORT_SUPPORT}): ' || {_TITLE}
 FROM ({TOP_MOVIE_SQL.replace("n >= 5", f"n >= {FILE_REPORT_SUPPORT}")})
 """
+
+_BANDS = " || ' ' || ".join(
+    f"'{label}: ' || coalesce({_mean_sql(column, 2)}, 'NA')"
+    for label, column in [("0-18", "avg_0_18"), ("18-35", "avg_18_35"), ("35-50", "avg_35_50"), ("50+", "avg_50_plus")]
+)
+_BEFORE, _AFTER = TOP_TITLE_SENTENCE.format(mean="|", min_count=plans.MIN_SUPPORT).split("|")
+_DIRECTORY_LINES = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, row_number() OVER (ORDER BY {label}) AS line_no, {label} || chr(9) || {text} AS line FROM ({table})"
+    for report, label, table, text in [
+        ("title_ratings", "title", TITLE_RATINGS_SQL, f"'Average rating: ' || {_mean_sql('avg_rating', 1)} || ' (Total ratings: ' || n || ')'"),
+        ("genre_ratings", "genre", DIRECTORY_GENRE_RATINGS_SQL, f"'Avg: ' || {_mean_sql('avg_rating', 2)} || ', Count: ' || n"),
+        ("title_gender", "title", TITLE_GENDER_SQL, f"'Male: ' || {_mean_sql('male_avg', 2)} || ', Female: ' || {_mean_sql('female_avg', 2)}"),
+        ("title_age", "title", TITLE_AGE_SQL, _BANDS),
+    ]
+)
+DIRECTORY_REPORTS_FROM_FILES_SQL = f"""
+SELECT * FROM ({_DIRECTORY_LINES})
+UNION ALL
+SELECT 'title_ratings', (SELECT count(*) FROM ({TITLE_RATINGS_SQL})) + unnest([1, 2]),
+       unnest(['', title || chr(9) || '{_BEFORE}' || {_mean_sql('avg_rating', 2)} || '{_AFTER}'])
+FROM ({TOP_TITLE_SQL})
+"""

@@ -2,7 +2,7 @@
 
 Reports are written with `write.text` from one string column. Header and trailer
 lines are rows of the same DataFrame with a section number (0 header, 1 body,
-2 trailer), so one distributed sort orders all of them and Spark writes the
+2 and on trailer), so one distributed sort orders all of them and Spark writes the
 sorted ranges to part files in order. Nothing is quoted or escaped, and NULL
 fields are printed explicitly instead of being skipped.
 
@@ -64,12 +64,12 @@ def ordered_lines(
     order: Sequence[SortKey] = (),
     header: str | None = None,
     trailer: DataFrame | None = None,
-    trailer_line: Column | None = None,
+    trailer_line: Column | Sequence[Column] | None = None,
 ) -> DataFrame:
     """value: `line` of every body row sorted by `order`, with optional header and trailer.
 
     `trailer` holds zero or more rows formatted by `trailer_line`; with no rows,
-    there is no trailer line.
+    there is no trailer line. Several formats give a line each, in their order.
     """
     names = [f"_k{i}" for i in range(len(order))]
     parts = body.select(
@@ -84,10 +84,9 @@ def ordered_lines(
         )
         parts = head.unionByName(parts)
     if trailer is not None and trailer_line is not None:
-        tail = trailer.select(
-            F.lit(SECTION_TRAILER).alias("_section"), *blanks, trailer_line.alias("value")
-        )
-        parts = parts.unionByName(tail)
+        for i, text in enumerate([trailer_line] if isinstance(trailer_line, Column) else trailer_line):
+            tail = trailer.select(F.lit(SECTION_TRAILER + i).alias("_section"), *blanks, text.alias("value"))
+            parts = parts.unionByName(tail)
     if order:
         sort = [F.col("_section")] + [k.on(F.col(n)) for k, n in zip(order, names)]
         return parts.orderBy(*sort).select("value")

@@ -14,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.asof import latest_elsewhere
 from feedlens.plans.activity import SESSION_GAP_SECONDS, rows_with_session
-from feedlens.sources.stored import read_if_present
+from feedlens.sources.stored import read_if_present, read_stored
 from feedlens.streaming.jobs import BATCH_COLUMN
 
 RATING_COLUMNS = "user_id bigint, movie_id bigint, rating double, ts bigint, shard int, arrived_at timestamp"
 _NAMES = [field.split()[0] for field in RATING_COLUMNS.split(", ")]
+PART_COLUMNS = (
+    "user_id bigint, session_start bigint, session_end bigint, n bigint, movies array<bigint>, last_arrived_at timestamp"
+)
 # Seconds in a stretch of stored rows: four weeks.
 STRETCH_SECONDS = 28 * 86_400
 WEEK_SECONDS = 7 * 86_400
@@ -90,10 +93,7 @@ def start_without_repeats(
 
 def read_without_repeats(spark: SparkSession, target: str) -> DataFrame:
     """The ratings that were passed on, with all columns as delivered."""
-    stored = read_if_present(spark, target)
-    if stored is None:
-        return spark.createDataFrame([], RATING_COLUMNS)
-    return stored.where("passed").select(*_NAMES)
+    return read_stored(spark, target, f"{RATING_COLUMNS}, passed boolean").where("passed").drop("passed")
 
 
 # ---------------------------------------------------------------- live sessions
@@ -125,11 +125,7 @@ def read_live_sessions(spark: SparkSession, target: str, gap: int = SESSION_GAP_
     joins two. A user has few parts beside the ratings in them, as parts of one batch lie
     more than `gap` seconds apart.
     """
-    parts = read_if_present(spark, target)
-    if parts is None:
-        return spark.createDataFrame(
-            [], "user_id bigint, session_start bigint, session_end bigint, n bigint, n_movies bigint, last_arrived_at timestamp"
-        )
+    parts = read_stored(spark, target, PART_COLUMNS)
     timeline = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("session_start") - ended > gap, F.lit(True)).cast("int")
@@ -166,7 +162,7 @@ def start_source_switches(
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*_NAMES).where("ts IS NOT NULL").withColumn("stretch", _stretch(F.col("ts")))
         _store(rows, received, batch_id)
-        stored = batch.sparkSession.read.parquet(received) if not rows.isEmpty() else None
+        stored = read_if_present(batch.sparkSession, received)
         if stored is None:
             return
         new = stored.where(F.col(BATCH_COLUMN) == batch_id)
@@ -185,5 +181,4 @@ def start_source_switches(
 
 def read_source_switches(spark: SparkSession, target: str) -> DataFrame:
     """The ratings found so far, with all columns as delivered."""
-    stored = read_if_present(spark, target)
-    return spark.createDataFrame([], RATING_COLUMNS) if stored is None else stored.select(*_NAMES)
+    return read_stored(spark, target, RATING_COLUMNS)

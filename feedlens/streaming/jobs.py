@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.stored import read_if_present
+from feedlens.sources.stored import read_if_present, read_stored
 from feedlens.functions import utc_date, utc_year
 from feedlens.sources.rating_lines import classify_strict, quarantine, valid_ratings
 
 BATCH_COLUMN = "batch_id"
-LOADED_COLUMNS = ["shard", "line_no", "user_id", "movie_id", "rating", "ts"]
+LOADED_COLUMNS = "shard string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
 
 
 def table_stream(
@@ -83,12 +83,7 @@ def start_rating_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The typed ratings table written by the ingest stream (empty before the first batch)."""
-    loaded = read_if_present(spark, target)
-    if loaded is None:
-        return spark.createDataFrame(
-            [], "shard string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
-        )
-    return loaded.select(*LOADED_COLUMNS)
+    return read_stored(spark, target, LOADED_COLUMNS)
 
 
 # ---------------------------------------------------------------- aggregates
@@ -116,7 +111,7 @@ def start_yearly_ratings(ratings: DataFrame, target: str, checkpoint: str) -> St
 
 def read_yearly_ratings(spark: SparkSession, target: str) -> DataFrame:
     """year, avg_rating, n from the streamed totals."""
-    t = spark.read.parquet(target)
+    t = read_stored(spark, target, "year int, s double, n bigint")
     return t.select("year", (F.col("s") / F.col("n")).alias("avg_rating"), F.col("n").cast("bigint"))
 
 
@@ -175,7 +170,7 @@ def start_daily_movie_counts(ratings: DataFrame, target: str, checkpoint: str) -
 
 def read_daily_movie_counts(spark: SparkSession, target: str) -> DataFrame:
     """day, movie_id, n, avg_rating from the streamed totals."""
-    t = spark.read.parquet(target)
+    t = read_stored(spark, target, "day date, movie_id bigint, s double, n bigint")
     return t.select(
         F.col("day").cast("date"),
         "movie_id",
@@ -231,7 +226,4 @@ def start_watermarked_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """hour_start_ts (epoch seconds), hour_start, n of the emitted hourly counts."""
-    counts = read_if_present(spark, target)
-    if counts is None:
-        return spark.createDataFrame([], "hour_start_ts bigint, hour_start timestamp, n bigint")
-    return counts.select("hour_start_ts", "hour_start", "n")
+    return read_stored(spark, target, "hour_start_ts bigint, hour_start timestamp, n bigint")

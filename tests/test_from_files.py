@@ -43,6 +43,29 @@ def test_rating_reports_from_text_files(spark, scratch):
     assert [r.line for r in read_quarantine(spark, f"{out}/quarantine").collect()] == ["not a rating"]
 
 
+def test_directory_reports_from_text_files(spark, scratch):
+    inputs, out = os.path.join(scratch, "directory"), os.path.join(scratch, "directory_reports")
+    # Ratings off the half-step grid, whose sums as doubles can end just below a half.
+    rows = [f"{u},10,{r},1" for u, r in enumerate(["3.7", "3.7", "3.75", "3.85"], 1)]
+    _write(inputs, {
+        "ratings_1.txt": "\n".join(["oops", *rows]),
+        "ratings_2.txt": "1,20,5.0,1500000000\n9,20,4.0\n",
+        "movies.txt": "10,Tea, With Milk (1999),Drama|Comedy\n20,Alone (2001),Drama\n",
+        "users.txt": "1,F,18,1,00000\n2,M,40,2,00000\n3,M,17,2,00000\n4,M,60,2,00000\n",
+    })
+    dimensions = [a for n in ("movies", "users") for a in (f"--{n}", os.path.join(inputs, f"{n}.txt"))]
+    assert main(["directory", inputs, *dimensions, "--min-ratings", "4", "--out", out]) == 0
+    assert _report(spark, f"{out}/title_ratings/report") == [
+        "Alone (2001)\tAverage rating: 4.5 (Total ratings: 2)",
+        "Tea, With Milk (1999)\tAverage rating: 3.8 (Total ratings: 4)",
+        "",
+        "Tea, With Milk (1999)\tis the highest rated movie with an average rating of 3.75 among movies with at least 4 ratings.",
+    ]
+    assert _report(spark, f"{out}/genre_ratings/report") == ["Comedy\tAvg: 3.75, Count: 4", "Drama\tAvg: 4.00, Count: 6"]
+    assert _report(spark, f"{out}/title_gender/report")[1] == "Tea, With Milk (1999)\tMale: 3.77, Female: 3.70"
+    assert _report(spark, f"{out}/title_age/report")[1] == "Tea, With Milk (1999)\t0-18: 3.73 18-35: NA 35-50: 3.70 50+: 3.85"
+
+
 def test_review_reports_from_text_files(spark, scratch):
     inputs, out = os.path.join(scratch, "review_files"), os.path.join(scratch, "review_file_reports")
     _write(inputs, {

@@ -123,7 +123,7 @@ def test_title_report_layout_and_trailer(spark, scratch):
         "Alpha, The\tAverage rating: 3.0 (Total ratings: 1)",
         "Zeta\tAverage rating: 4.3 (Total ratings: 5)",
         "",
-        "Zeta\tBest mean of all titles with 5 or more ratings: 4.30",
+        "Zeta\tis the highest rated movie with an average rating of 4.30 among movies with at least 5 ratings.",
     ]
 
 
@@ -179,5 +179,5 @@ def test_batch_reports_write_headers_rows_and_trailers(spark, data_root):
     root = job_dir(spark, "directory_reports_batch", folder)
     for name, n in sizes.items():
         lines = _read_lines(os.path.join(root, name, "report"))
-        body = [ln for ln in lines if ln and "\tBest mean of all titles" not in ln]
+        body = [ln for ln in lines if ln and "\tis the highest rated movie" not in ln]
         assert len(body) == n
