@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import sql_fragments as q
-from feedlens.jobs.common import shared_root
-from feedlens.plans import approximate, similarity
+from feedlens.jobs.common import job_dir, shared_root
+from feedlens.jobs.loading import write_partitions
+from feedlens.plans import approximate, loads, similarity
 from feedlens.plans.ratings import counted
 from feedlens.sources import read_table
+from feedlens.sources.stored import read_stored
 
 
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +19,17 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_distinct_raters(counted(r))
 
 
+def active_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many users rated in the 1, 7 and 28 days up to each day, from stored daily summaries.
+
+    A later run over new ratings replaces the summaries of their days and leaves the others.
+    """
+    ratings = read_table(spark, folder, "ratings", ["user_id", "ts"])
+    path = f"{job_dir(spark, 'active_raters', folder)}/days"
+    write_partitions(loads.daily_raters(ratings).repartition("day"), path, "day")
+    return loads.active_raters(read_stored(spark, path, "day date, raters binary"))
+
+
 def approx_median_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: number of (rating, genre item) pairs and their median rating."""
     r = read_table(spark, folder, "ratings", ["movie_id", "rating"])

@@ -8,6 +8,8 @@ splits on LF only, so a CR kept inside a raw label survives the round trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from feedlens.jobs.common import job_dir, persist_table, shared_root
 from feedlens.jobs.loading import PARSE_REVIEW_LINES_SQL
 from feedlens.operators.relational import union_all
 from feedlens.plans import reviews as plans
+from feedlens.plans import search
 from feedlens.sinks import key, write_lines, write_tsv
 from feedlens.sources import parse_review_lines, read_table
 
@@ -24,6 +27,8 @@ REVIEW_OUTPUTS = (
     "tokens", "word_freq", "category", "aspect", "negative_aspects", "positive_aspects",
     "top_positive_words", "top_negative_words", "top_category_words",
 )
+# What guests look for most: clean rooms, keen staff, a dirty pool, the sea at a low price, weak wifi.
+SEARCHES = ("phòng sạch đẹp", "nhân viên nhiệt tình", "hồ bơi bẩn", "gần biển giá rẻ", "wifi yếu")
 TOKEN_COLUMNS = ["id", "word", "category", "aspect", "sentiment"]
 
 
@@ -216,6 +221,15 @@ def review_reports_from_file(spark: SparkSession, folder: str) -> DataFrame:
     return publish_review_reports(parse_review_lines(lines), _stopwords(spark, folder), out)
 
 
+def review_search(
+    spark: SparkSession, folder: str, queries: Sequence[str] = SEARCHES, characters: str = search.TERM_CHARACTERS
+) -> DataFrame:
+    """The ten best reviews for each of `queries`, from an index that is stored first."""
+    index = job_dir(spark, "review_search", folder)
+    search.build_index(read_table(spark, folder, "reviews", ["id", "review"]), index, characters)
+    return search.search(spark, index, queries, characters=characters)
+
+
 def top_aspect_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The most praised and the most criticised aspect."""
     return plans.top_aspect_by_sentiment(_reviews(spark, folder))
@@ -454,3 +468,17 @@ UNION ALL ({_TOP_WORDS_OF.format(report='top_positive_words', rows="sentiment =
 UNION ALL ({_TOP_WORDS_OF.format(report='top_negative_words', rows="sentiment = 'negative'")})
 UNION ALL ({_TOP_WORDS_OF.format(report='top_category_words', rows='true')})
 """
+
+REVIEW_SEARCH_SQL = f"""
+WITH d AS (SELECT *, regexp_extract_all(lower(review), '[a-z0-9\\x{{00E0}}-\\x{{1EF9}}]+') AS terms
+           FROM (SELECT DISTINCT id, review FROM reviews WHERE id IS NOT NULL AND review IS NOT NULL)),
+p AS (SELECT id, review, len(terms) AS len, unnest(terms) AS term FROM d),
+t AS (SELECT id, review, len, term, count(*) AS tf FROM p GROUP BY ALL),
+n AS (SELECT count(*) AS n, avg(len(terms)) AS avg_len FROM d WHERE len(terms) > 0),
+f AS (SELECT term, count(*) AS df FROM t GROUP BY term),
+q AS (SELECT DISTINCT query, unnest(string_split(query, ' ')) AS term FROM (SELECT unnest({list(SEARCHES)}) AS query)),
+s AS (SELECT query, id, review, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / avg_len)), 6) AS score
+      FROM q JOIN t USING (term) JOIN f USING (term), n GROUP BY ALL),
+r AS (SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, id) AS rank, id, score FROM s)
+SELECT query, CAST(rank AS INTEGER) AS rank, id, score FROM r WHERE rank <= 10
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import normalise_label, normalise_spacing, review_tokens
+from feedlens.functions.text import KEPT_CHARACTERS, WHITESPACE_RUN
 from feedlens.operators.relational import count_by, top_k_per_group
 from feedlens.sources.dimensions import stopword_list
 
@@ -33,16 +34,18 @@ def tokens(
     reviews: DataFrame,
     stopwords: DataFrame | None,
     carry: tuple[str, ...] = LABEL_COLUMNS,
+    separator: str = WHITESPACE_RUN,
+    kept: str = KEPT_CHARACTERS,
 ) -> DataFrame:
     """id, word, category, aspect, sentiment: one row per surviving token occurrence.
 
-    Reviews are lower-cased, characters outside a-z, U+00E0-U+1EF9 and whitespace
-    deleted, and split on whitespace runs. With `stopwords`, tokens equal to a
+    Reviews are lower-cased, characters outside the class `kept` deleted, and split at
+    the pattern `separator`. With `stopwords`, tokens equal to a
     normalised entry are dropped (whole-token match). `carry` names the row
     columns kept beside the word (id first, then the word, then the rest).
     """
     cols = [carry[0], "word", *carry[1:]]
-    t = reviews.select(*carry, F.explode(review_tokens("review")).alias("word")).select(*cols)
+    t = reviews.select(*carry, F.explode(review_tokens("review", separator, kept)).alias("word")).select(*cols)
     if stopwords is None:
         return t
     stop = stopword_list(stopwords)
