@@ -49,6 +49,7 @@ class SuffixTree(NamedTuple):
     counts: np.ndarray  # how often each occurs if it is one word, else 0
     weights: np.ndarray
     longer: np.ndarray  # filter for runs of two and more words
+    unseen: float  # log10 probability of a word that the training texts don't have
 
 
 def _shifted(run):
@@ -148,8 +149,14 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
     counted = stored(_counts(docs, single), "word-counts")
     begin = F.col("key") == _BEGIN
-    total = counted.where(~begin).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = total
+    total = counted.where(~begin).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    )
+    tokens, distinct, once, twice = total.first()
+    # Words that the texts don't have share what was taken off the others. There are about
+    # as many of them as words seen once and twice suggest (the estimate of Chao).
+    missing = once * (once - 1) / (2 * (twice + 1)) + 1
+    unseen = float(np.log10((DISCOUNT * distinct + 1) / (tokens + 1) / missing))
     # `suffix` is a run without its first word.
     level = counted.select("key", "n", F.lit(0).cast("long").alias("suffix"), ((F.col("n") - DISCOUNT) / (tokens + 1)).alias("chance"))
     entry = lambda df, key, n, weight, often: df.select(
@@ -191,7 +198,7 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     key = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     n, weight = (common[c].to_numpy()[order] for c in ("n", "weight"))
-    return SuffixTree(tokens, distinct, key[order], n, weight, _filter(table.where("n = 0"))), table
+    return SuffixTree(tokens, distinct, key[order], n, weight, _filter(table.where("n = 0")), unseen), table
 
 
 def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -270,13 +277,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFram
         F.sum(F.when(F.col("n") > 0, F.log10(_base(F.col("n"), tree))).otherwise(0.0)).alias("more_base"),
         F.sum("weight").alias("more_score"),
     )
-    # Words that the training texts do not have share what was taken off the others.
-    unseen = float(np.log10((DISCOUNT * tree.distinct + 1) / (tree.tokens + 1)))
     or_none = lambda c: F.coalesce(c, F.lit(0))
     new = F.col("_rare") - or_none("more")
     own = [f"`{c}`" for c in scored.columns if c not in {"n_tokens", "n_known", "base_score", "score", "_rare", "_asked", "_row"}]
     return scored.join(more, "_row", "left").select(
         *own, "n_tokens", (F.col("n_known") + or_none("more")).alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + or_none("more_base") + new * float(np.log10(_base(0, tree)))).alias("base_score"),
-        (F.col("score") + or_none("more_score") + new * unseen).alias("score"),
+        (F.col("score") + or_none("more_score") + new * tree.unseen).alias("score"),
     )
