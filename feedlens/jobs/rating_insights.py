@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.jobs import sql_fragments as q
 from feedlens.jobs.common import shared_root
 from feedlens.operators.asof import latest_elsewhere
-from feedlens.plans import activity, adjusted_scores, monthly, movie_similarity
+from feedlens.plans import activity, adjusted_scores, closeness, monthly, movie_similarity
 from feedlens.plans import ratings as plans
 from feedlens.sources import read_table
 
@@ -191,6 +191,13 @@ def latest_rating_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("other_value", "other_rating")
 
 
+def movies_near_genre(spark: SparkSession, folder: str, genre: str = "Documentary") -> DataFrame:
+    """How close each movie is to a genre through shared raters: what its audience also watches."""
+    shared_root(spark)
+    ratings, movies = _read(spark, folder, "ratings", "movies")
+    return closeness.movies_near_genre(ratings, movies, genre)
+
+
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar movies of each movie by cosine over common raters."""
     (r,) = _read(spark, folder, "ratings")
