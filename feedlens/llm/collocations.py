@@ -46,7 +46,6 @@ BUFFER_PAIRS = 1 << 21
 FILTER_BITS = 28
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_PAIRS = "id long, left long, right long, n long"
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -77,7 +76,11 @@ def occurrences(texts: pa.Array, language: np.ndarray) -> Occurrences:
 
 
 class Frequent(NamedTuple):
-    """The frequent phrases of one length, as tasks look them up."""
+    """The frequent phrases of one length, as tasks look them up.
+
+    A phrase goes by its number or, if it has none, by its id. Numbers are small, so pairs of
+    them take little room in a shuffle.
+    """
 
     ids: np.ndarray  # of the numbered ones, ascending
     number: np.ndarray  # of each, from 0 for the most frequent
@@ -98,10 +101,15 @@ class Frequent(NamedTuple):
         return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def frequent(phrases: DataFrame, numbered: int = NUMBERED) -> Frequent:
-    """Number the `numbered` most frequent of `phrases` (id, n) and make a filter of the others."""
+def frequent(phrases: DataFrame, numbered: int = NUMBERED) -> tuple[Frequent, DataFrame]:
+    """Number the `numbered` most frequent of `phrases` (id, n) and make a filter of the others.
+
+    Also returns `phrases` with what each goes by, `name`.
+    """
     first = phrases.select("id", "n").orderBy(F.desc("n"), "id").limit(numbered).select("id").toArrow()
     ids = first.column("id").to_numpy().view(np.uint64)
+    numbers = phrases.sparkSession.createDataFrame(first.append_column("number", pa.array(np.arange(len(ids)))))
+    named = phrases.join(numbers, "id", "left").withColumn("name", F.coalesce("number", "id")).drop("number")
     order = np.argsort(ids)
     rest = phrases.count() - len(ids)
     bits = np.zeros(0, np.uint64)
@@ -113,7 +121,7 @@ def frequent(phrases: DataFrame, numbered: int = NUMBERED) -> Frequent:
         set_bits = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(word.alias("word")).toArrow()
         bits = np.zeros(1 << (size - 6), np.uint64)
         bits[set_bits.column("at").to_numpy()] = set_bits.column("word").to_numpy().view(np.uint64)
-    return Frequent(ids[order], order.astype(np.int64), bits)
+    return Frequent(ids[order], order.astype(np.int64), bits), named
 
 
 def count_cells(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,11 +146,6 @@ def count_cells(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return cell // NUMBERED, cell % NUMBERED, np.concatenate([*counts, others[1]])
 
 
-def _rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [_joined(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), n]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "left", "right", "n"])
-
-
 def _count_words(docs: DataFrame) -> DataFrame:
     """id, lang, phrase, n of every word (text, lang, language)."""
 
@@ -162,19 +165,16 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 
 def _count_pairs(docs: DataFrame, length: int, known: Frequent) -> DataFrame:
-    """id, left, right, n of the phrases whose two shorter phrases, of `length` words, may be frequent."""
+    """left, right, n of the phrases whose two shorter phrases, of `length` words, may be frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        by_number = np.empty_like(known.ids)
-        by_number[known.number] = known.ids
         gathered: list[tuple[np.ndarray, np.ndarray]] = []
         waiting = 0
 
-        def counted() -> pa.RecordBatch:
-            left, right, n = count_cells(*map(np.concatenate, zip(*gathered)))
-            return _rows(by_number[left], by_number[right], n)
+        def rows(*columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["left", "right", "n"])
 
         for batch in batches:
             for piece in sliced(batch, "text"):
@@ -191,16 +191,33 @@ def _count_pairs(docs: DataFrame, length: int, known: Frequent) -> DataFrame:
                 if len(known.bits):
                     some = whole & known.maybe(unit)
                     other = linked & some[:-1] & some[1:] & ~both
-                    left, right = unit[:-1][other], unit[1:][other]
-                    _, at, n = np.unique(_joined(left, right), return_index=True, return_counts=True)
-                    yield _rows(left[at], right[at], n)
+                    name = np.where(number >= 0, number, unit.view(np.int64))
+                    left, right = name[:-1][other], name[1:][other]
+                    pair = _joined(unit[:-1][other], unit[1:][other])
+                    _, at, n = np.unique(pair, return_index=True, return_counts=True)
+                    yield rows(left[at], right[at], n)
                 if waiting >= BUFFER_PAIRS:
-                    yield counted()
+                    yield rows(*count_cells(*map(np.concatenate, zip(*gathered))))
                     gathered, waiting = [], 0
         if waiting:
-            yield counted()
+            yield rows(*count_cells(*map(np.concatenate, zip(*gathered))))
+
+    pairs = docs.mapInArrow(run, StructType.fromDDL("left long, right long, n long"))
+    return pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
+
+
+def _with_ids(phrases: DataFrame) -> DataFrame:
+    """Replace left_id and right_id by the id of the phrase that they make."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            columns = [pa.array(_joined(left, right).view(np.int64)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", *batch.schema.names[2:]])
 
-    return docs.mapInArrow(run, StructType.fromDDL(_PAIRS)).groupBy("id", "left", "right").agg(F.sum("n").alias("n"))
+    others = phrases.columns[2:]
+    schema = StructType([*StructType.fromDDL("id long"), *phrases.select(*others).schema])
+    return phrases.select("left_id", "right_id", *others).mapInArrow(run, schema)
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, numbered: int = NUMBERED) -> tuple[DataFrame, DataFrame]:
@@ -216,15 +233,17 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, numbered: int =
     levels = [level]
     docs = docs.select("text", "language")
     for length in range(1, longest):
-        known = frequent(level, numbered)
+        known, named = frequent(level, numbered)
         if not len(known.ids):
             break
         pairs = _count_pairs(docs, length, known).where(F.col("n") >= least)
-        left = level.select(F.col("id").alias("left"), "lang", "phrase")
-        right = level.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("word"))
+        left = named.select(F.col("name").alias("left"), F.col("id").alias("left_id"), "lang", "phrase")
+        word = F.substring_index("phrase", " ", -1).alias("word")
+        right = named.select(F.col("name").alias("right"), F.col("id").alias("right_id"), word)
         phrase = F.concat_ws(" ", "phrase", "word").alias("phrase")
         joined = pairs.join(left, "left").join(right, "right")
-        level = stored(joined.select("id", "lang", phrase, "n", F.lit(length + 1).alias("size")), "phrases")
+        longer = _with_ids(joined.select("left_id", "right_id", "lang", phrase, "n"))
+        level = stored(longer.withColumn("size", F.lit(length + 1)), "phrases")
         levels.append(level)
     phrases = levels[0]
     for level in levels[1:]:
