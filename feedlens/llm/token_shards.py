@@ -48,9 +48,9 @@ def _tokenizer(definition: str):
 
 
 def _encoded(texts: list[str | None], definition: str, end_id: int) -> list[np.ndarray]:
-    # One text at a time: a task has one core, and a batch would hold all its offsets at once.
-    encode = _tokenizer(definition).encode
-    return [np.array([*(encode(t, add_special_tokens=False).ids if t else ()), end_id], np.uint32) for t in texts]
+    # One text at a time, as a task has one core. The fast form leaves out the tokens' offsets.
+    encode = _tokenizer(definition).encode_batch_fast
+    return [np.array([*(encode([t], add_special_tokens=False)[0].ids if t else ()), end_id], np.uint32) for t in texts]
 
 
 def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
