@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.jobs import sql_fragments as q
 from feedlens.jobs.common import job_dir, shared_root
-from feedlens.jobs.loading import write_partitions
 from feedlens.plans import approximate, loads, similarity
 from feedlens.plans.ratings import counted
 from feedlens.sources import read_table
 from feedlens.sources.stored import read_stored
+from feedlens.streaming.jobs import upsert_partitions
 
 
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,11 +23,14 @@ def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
 def active_raters(spark: SparkSession, folder: str) -> DataFrame:
     """About how many users rated in the 1, 7 and 28 days up to each day, from stored daily summaries.
 
-    A later run over new ratings replaces the summaries of their days and leaves the others.
+    A later run over new ratings replaces the summaries of their days and keeps the others.
+    Summaries lie together by month, so that years of them are few files.
     """
+    shared_root(spark)
     ratings = read_table(spark, folder, "ratings", ["user_id", "ts"])
     path = f"{job_dir(spark, 'active_raters', folder)}/days"
-    write_partitions(loads.daily_raters(ratings).repartition("day"), path, "day")
+    by_month = loads.daily_raters(ratings).withColumn("month", F.trunc("day", "month"))
+    upsert_partitions(by_month, path, ["day"], "month")
     return loads.active_raters(read_stored(spark, path, "day date, raters binary"))
 
 
