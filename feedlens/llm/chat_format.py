@@ -82,9 +82,11 @@ def conversations(messages: DataFrame, branches: int = 1, learn: str = "assistan
 
     `messages` has tree_id, node_id, parent_id, role, text and score; other columns
     are ignored, and a null role or text counts as empty. node_id is unique in its
-    tree. `segments` are the pieces that make up `formatted`, each with `loss`: true
+    tree. Messages without a tree_id make up one tree. `segments` are the pieces that make up `formatted`, each with `loss`: true
     for the texts that a model is trained on, those of the role `learn`.
     """
+    # Joins pass over a null, but not over a struct that holds one.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     steps = ranked_paths(messages, branches)
     texts = messages.select(
         "tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -99,7 +101,7 @@ def conversations(messages: DataFrame, branches: int = 1, learn: str = "assistan
     turns = steps.join(texts, ["tree_id", "node_id"]).select("tree_id", "rank", "turn", pieces.alias("pieces"))
     whole = turns.groupBy("tree_id", "rank").agg(F.sort_array(F.collect_list(F.struct("turn", "pieces"))).alias("t"))
     segments = F.flatten(F.transform("t", lambda t: t["pieces"]))
-    whole = whole.select("tree_id", "rank", segments.alias("segments"))
+    whole = whole.select("tree_id.id", "rank", segments.alias("segments")).withColumnRenamed("id", "tree_id")
     formatted = F.array_join(F.transform("segments", lambda s: s["text"]), "")
     return whole.select("tree_id", "rank", formatted.alias("formatted"), "segments")
 

@@ -40,7 +40,7 @@ def test_control_strings_come_back(spark):
 
 def test_digests_of_plain_conversations(spark):
     rows = [(1, 1, "assistant", "</s>b"), (1, 0, "user", "a"), (1, None, None, None), (1, 1, "assistant", "</s>b"),
-            (2, 0, "user|>\n", "x" * 200_000), (3, 0, "user", "")]
+            (2, 0, "user|>\n", "x" * 200_000), (3, 0, "user", ""), (None, 1, "assistant", "two"), (None, 0, "user", "one")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("score", F.lit("x"))
     got = {r.conv_id: r for r in conversation_digests(turns).collect()}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
@@ -49,3 +49,4 @@ def test_digests_of_plain_conversations(spark):
     assert (got[1].loss_chars, got[1].loss_sha256) == (10, sha("</s>b</s>b"))
     assert got[2].turns_sha256 == sha("user|>\n\n" + "x" * 200_000 + "\n")
     assert (got[3].n_turns, got[3].loss_chars) == (1, 0)
+    assert (got[None].n_turns, got[None].turns_sha256) == (2, sha("user\none\nassistant\ntwo\n"))
