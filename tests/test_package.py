@@ -13,7 +13,7 @@ ROOT = pathlib.Path(feedlens.__file__).parent
 
 
 def test_library_imports_only_itself_and_public_packages():
-    allowed = {"feedlens", "pyspark", "pandas", "numpy", "pyarrow", "tiktoken", "tokenizers"}
+    allowed = {"feedlens", "pyspark", "pandas", "numpy", "pyarrow", "regex", "tiktoken", "tokenizers"}
     stdlib = sys.stdlib_module_names
     for path in ROOT.rglob("*.py"):
         tree = ast.parse(path.read_text(encoding="utf-8"))
