@@ -10,12 +10,12 @@ allots each token. Both lists are sorted, so the join is a binary search.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +31,8 @@ CROSSING_RULES = ("first", "last")
 # The encoder's pattern matcher gives up on very long inputs, so texts go to it in
 # pieces of about this many characters.
 PIECE = 100_000
-_WORD_AHEAD = re.compile(r"(?<=\S)\s")
+_WORD_END = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
+_PARTS = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
 _SECTIONS = "array<struct<section:int,start:int,end:int,tokens:int>>"
 
@@ -47,24 +48,32 @@ def _encoder(ranks_file: bytes):
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """Cut a long text where white space follows a word, which leaves its tokens as they are.
+def _encode(encoder, text: str) -> list[int]:
+    """The tokens of the whole text, however long.
 
-    Only inside a run of more than `PIECE` characters without such a place is the cut
-    made anywhere; a token or two at the cut may then differ.
+    No token crosses the places where the split pattern parts a text. A long text is cut
+    where white space follows a word, which is such a place. A stretch without one goes
+    to the encoder part by part, each of them whole.
     """
+    ids: list[int] = []
     at = 0
     while len(text) - at > PIECE:
-        gap = _WORD_AHEAD.search(text, at + PIECE // 2, at + PIECE)
-        end = gap.start() if gap else at + PIECE
-        yield text[at:end]
-        at = end
-    yield text[at:]
+        gap = _WORD_END.search(text, at + PIECE // 2, at + PIECE)
+        if gap:
+            ids += encoder.encode_ordinary(text[at : gap.start()])
+            at = gap.start()
+            continue
+        stop = at + PIECE // 2
+        while at < stop:
+            part = _PARTS.match(text, at)
+            ids += encoder._encode_single_piece(part.group())
+            at = part.end()
+    return ids + encoder.encode_ordinary(text[at:])
 
 
 def _by_section(text: str, ranks_file: bytes, crossing: str) -> tuple[int, list[tuple]]:
     encoder, sizes = _encoder(ranks_file)
-    ids = [i for piece in _pieces(text) for i in encoder.encode_ordinary(piece)]
+    ids = _encode(encoder, text)
     end = np.cumsum(sizes[np.array(ids, np.int64)])
     data = np.frombuffer(text.encode(), np.uint8)
     # A line break belongs to the line that it ends.

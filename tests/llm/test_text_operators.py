@@ -2,6 +2,7 @@
 
 import base64
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identified
-from feedlens.llm import decontamination, near_duplicates as nd
+from feedlens.llm import decontamination, near_duplicates as nd, token_attribution
 from feedlens.llm.arrow_text import words
 from feedlens.llm.components import connected_components
 from feedlens.llm.decontamination import find_matches, words_hit
@@ -236,6 +237,22 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(sized.limit(0), [5, 2, 1]).count() == 0
 
 
+def test_long_texts_have_the_tokens_of_one_encoding(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        encoder, _ = token_attribution._encoder(ranks.read())
+    unbroken = "".join(random.Random(4).choices("abcdeéäxyz", k=300_000))
+    for text in (unbroken, "中" * 250_000, "a1!" * 100_000, unbroken + " and words" * 20_000):
+        assert token_attribution._encode(encoder, text) == encoder.encode_ordinary(text)
+    # The library alone cannot encode this one.
+    assert encoder.decode(token_attribution._encode(encoder, "a" + " " * 2_000_000 + "b")) == "a" + " " * 2_000_000 + "b"
+    monkeypatch.setattr(token_attribution, "PIECE", 40)
+    rng = random.Random(5)
+    parts = ["a", "Z", "é", "中", "1", " ", "\n", "\t", "'s", "'", "!", "\x1c", "\u00a0", "'ll"]
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) * rng.choice([1, 1, 2, 60]) for _ in range(rng.randint(1, 40)))
+        assert token_attribution._encode(encoder, text) == encoder.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("crossing", ["first", "last"])
 def test_tokens_add_up_over_lines(spark, crossing):
     merges = [bytes([b]) for b in range(256)] + [b"ab", b"\n\n", "é".encode(), b" ab"]
