@@ -13,6 +13,7 @@ Weights of common runs travel to the tasks, the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.llm.arrow_text import Words, sliced, with_columns, words
-from feedlens.llm.storage import stored
+from feedlens.llm.storage import Workspace, stored, workspace
 
 # How often a context must occur to be tested, and a word after it to count on its own.
 LEAST_CONTEXT = 10
@@ -35,9 +36,13 @@ COMMON_SHARE = 5e-7
 
 # Stand for the beginning and the end of a text among the hashes of words.
 _BEGIN, _END = 0x5851F42D4C957F2D, 0x14057B7EF767814F
-# Bits of a filter that tells tasks which runs may be in a table. It lets some others
-# pass, more of them the larger the table; the join with the table drops these.
-_FILTER_BITS = 27
+# A filter tells tasks which runs may be in a table. It has at least so many bits for each
+# run, up to 2 to the power of `_FILTER_BITS` in all. It lets some others pass, and more of
+# them beyond that size; the join with the table drops these.
+_BITS_EACH = 16
+_FILTER_BITS = 28
+# Rare runs of the texts are looked up for one such part of the texts at a time.
+_PARTS = 4
 # Distinct runs that a task gathers before it sends their counts on.
 _GATHERED = 1 << 21
 
@@ -49,6 +54,7 @@ class SuffixTree(NamedTuple):
     counts: np.ndarray  # how often each occurs if it is one word, else 0
     weights: np.ndarray
     longer: np.ndarray  # filter for runs of two and more words
+    longest: int  # words in the longest run
     unseen: float  # log10 probability of a word that the training texts don't have
 
 
@@ -115,16 +121,17 @@ def _counts(docs: DataFrame, runs) -> DataFrame:
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    slot = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
+    size = min(max(10, (_BITS_EACH * keys.count()).bit_length()), _FILTER_BITS)
+    slot = F.shiftrightunsigned("key", 64 - size)
     bits = keys.select(F.shiftright(slot, 6).alias("at"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
     found = bits.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    made = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    made = np.zeros(1 << (size - 6), np.uint64)
     made[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return made
 
 
 def _may_have(made: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - _FILTER_BITS)
+    slot = keys >> np.uint64(65 - (64 * len(made)).bit_length())
     return (made[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -142,12 +149,19 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     Also returns the whole tree as a table: key, n (how often it occurs if it is one
     word, else 0), weight, often (how often it occurs).
     """
+    with workspace(docs.sparkSession) as space:
+        learned = _learn(docs, space)
+        space.drop_all()
+    return learned
+
+
+def _learn(docs: DataFrame, space: Workspace) -> tuple[SuffixTree, DataFrame]:
     spark = docs.sparkSession
 
     def single(row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return row, np.zeros(len(row), np.uint64)
 
-    counted = stored(_counts(docs, single), "word-counts")
+    counted = space.stored(_counts(docs, single), "word-counts")
     begin = F.col("key") == _BEGIN
     total = counted.where(~begin).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
@@ -167,7 +181,7 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     grown = level.where(F.col("n") >= LEAST_CONTEXT)
     length = 1
     while True:
-        grown = stored(grown.select(F.col("key").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("shorter")), "grown")
+        grown = space.stored(grown.select(F.col("key").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("shorter")), "grown")
         if grown.isEmpty():
             break
         known = spark.sparkContext.broadcast(_filter(grown.select(F.col("context").alias("key"))))
@@ -182,7 +196,7 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
             return row[at[has]] ^ _shifted(context[has]), context[has]
 
         pairs = _counts(docs, runs).where(F.col("n") >= LEAST_PAIR)
-        level, contexts = _level(pairs, grown, level)
+        level, contexts = _level(pairs, grown, level, space)
         if contexts.isEmpty():
             break
         entries += [entry(level, "key", none, F.col("weight"), "n"), entry(contexts, "context", none, F.log10("rest"), "total")]
@@ -198,10 +212,10 @@ def learn_suffix_tree(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     key = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     n, weight = (common[c].to_numpy()[order] for c in ("n", "weight"))
-    return SuffixTree(tokens, distinct, key[order], n, weight, _filter(table.where("n = 0")), unseen), table
+    return SuffixTree(tokens, distinct, key[order], n, weight, _filter(table.where("n = 0")), length, unseen), table
 
 
-def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """Keep the contexts whose next words differ from what their suffix predicts.
 
     Returns their runs with a next word, and the contexts: what one leaves to its suffix is `rest`.
@@ -209,7 +223,7 @@ def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame) -> tuple[Data
     word = F.col("key").bitwiseXOR(_shifted(F.col("context")))
     pairs = pairs.join(grown, "context").withColumn("suffix", word.bitwiseXOR(_shifted(F.col("shorter")))).drop("shorter")
     expected = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected"))
-    pairs = stored(pairs.join(expected, "suffix"), "runs")
+    pairs = space.stored(pairs.join(expected, "suffix"), "runs")
     share = (F.col("n") - DISCOUNT) / F.col("total")
     contexts = pairs.groupBy("context", "total").agg(
         (1 - F.sum(share)).alias("rest"), F.count("*").alias("size"),
@@ -217,10 +231,12 @@ def _level(pairs: DataFrame, grown: DataFrame, shorter: DataFrame) -> tuple[Data
     )
     # A context costs a parameter for each next word, which its fit must outweigh.
     contexts = contexts.where(F.col("divergence") > 0.5 * F.col("size") * F.log("total"))
-    contexts = stored(contexts.select("context", "total", "rest"), "contexts")
+    contexts = space.stored(contexts.select("context", "total", "rest"), "contexts")
     level = pairs.join(contexts.select("context", "rest"), "context").withColumn("chance", share + F.col("rest") * F.col("expected"))
     weight = F.log10(F.col("chance") / F.col("expected") / F.col("rest"))
-    return stored(level.select("key", "n", "suffix", "chance", weight.alias("weight")), "level"), contexts
+    level = space.stored(level.select("key", "n", "suffix", "chance", weight.alias("weight")), "level")
+    space.drop(pairs)
+    return level, contexts
 
 
 def _base(n, tree: SuffixTree):
@@ -228,6 +244,16 @@ def _base(n, tree: SuffixTree):
     return (n + 0.1) / (tree.tokens + 0.1 * (tree.distinct + 1))
 
 
+def _rare_runs(scored: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFrame:
+    """What the runs that texts ask for add to them: _row, more (known words), more_base, more_score."""
+    asked = scored.select("_row", F.explode("_asked").alias("key")).join(table, "key")
+    return asked.groupBy("_row").agg(
+        F.count_if(F.col("n") > 0).alias("more"),
+        F.sum(F.when(F.col("n") > 0, F.log10(_base(F.col("n"), tree))).otherwise(0.0)).alias("more_base"),
+        F.sum("weight").alias("more_score"),
+    )
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFrame:
     """The log10 probability of each text: the columns of `docs` but text, and what follows.
 
@@ -257,7 +283,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFram
             asked.append((text[at[~has]], runs[at[~has]]))
             # A run is in the tree only if the same without its first word is.
             runs = _longer(row, runs)
-            at = at[place[at] >= length]
+            at = at[place[at] >= length] if length < tree.longest else at[:0]
             at = at[_may_have(tree.longer, runs[at])]
             length += 1
         of_text, keys = (np.concatenate(part) for part in zip(*asked)) if asked else (np.zeros(0, int), np.zeros(0, np.uint64))
@@ -270,13 +296,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, table: DataFrame) -> DataFram
 
     added = "n_tokens long, n_known long, base_score double, score double, _rare long, _asked array<long>"
     scored = with_columns(docs, "text", StructType.fromDDL(added), compute).drop("text", "train_tokens")
-    scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    asked = scored.select("_row", F.explode("_asked").alias("key")).join(table, "key")
-    more = asked.groupBy("_row").agg(
-        F.count_if(F.col("n") > 0).alias("more"),
-        F.sum(F.when(F.col("n") > 0, F.log10(_base(F.col("n"), tree))).otherwise(0.0)).alias("more_base"),
-        F.sum("weight").alias("more_score"),
-    )
+    with workspace(docs.sparkSession):
+        scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
+        parts = [scored.where(F.pmod(F.xxhash64("_row"), F.lit(_PARTS)) == part) for part in range(_PARTS)]
+        looked_up = [stored(_rare_runs(part, tree, table), "rare-runs") for part in parts]
+    more = reduce(DataFrame.unionAll, looked_up)
     or_none = lambda c: F.coalesce(c, F.lit(0))
     new = F.col("_rare") - or_none("more")
     own = [f"`{c}`" for c in scored.columns if c not in {"n_tokens", "n_known", "base_score", "score", "_rare", "_asked", "_row"}]
