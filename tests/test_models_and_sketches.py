@@ -158,3 +158,17 @@ def test_segments_find_tastes_of_light_and_heavy_raters(spark):
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
     segment = {r.user_id: r.segment for r in models.user_genre_segments(ratings, movies, k=3).collect()}
     assert len({(user % 3, s) for user, s in segment.items()}) == 3 and len(segment) == 90
+
+
+def test_recommendations_do_not_depend_on_blocks(spark, monkeypatch):
+    # Made-up viewers; user 0 has seen all but three movies.
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(50) for m in range(200) if (u * 7 + m * 3) % 11 < 4 or (u == 0 and m > 2)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    movies = spark.range(200).toDF("movie_id")
+    whole = {(r.user_id, r.rank): round(r.score, 3) for r in models.recommend_unrated(ratings, movies).collect()}
+    monkeypatch.setattr(models, "USER_BLOCK", 7)
+    monkeypatch.setattr(models, "MOVIE_BLOCK", 90)
+    cut = models.recommend_unrated(ratings, movies).collect()
+    assert {(r.user_id, r.rank): round(r.score, 3) for r in cut} == whole
+    assert not {(r.user_id, r.movie_id) for r in cut} & {row[:2] for row in rows}
+    assert all((u, 10) in whole for u in range(1, 50))
