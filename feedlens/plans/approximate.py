@@ -9,19 +9,20 @@ from feedlens.operators.sketches import heavy_hitters
 from feedlens.plans.reviews import tokens
 from feedlens.sources.dimensions import movie_genres
 
-# Relative standard deviation of the HyperLogLog++ distinct-rater estimate.
-DISTINCT_RSD = 0.01
+# Registers of a movie's sketch of raters, as a power of two: a standard error below 1 %.
+RATER_REGISTERS = 14
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """movie_id, n (exact count), n_users_approx (HyperLogLog++ estimate of distinct raters).
+def approx_distinct_raters(ratings: DataFrame, registers: int = RATER_REGISTERS) -> DataFrame:
+    """movie_id, n (exact count), n_users_approx (HyperLogLog estimate of distinct raters).
 
-    Each movie's sketch has a fixed size, and partial sketches merge across tasks,
-    so a movie with a tenth of all ratings costs no more memory than any other.
+    A sketch grows with its raters up to a fixed size, and partial sketches merge across
+    tasks, so neither a movie with a tenth of all ratings nor a large catalogue of rarely
+    rated movies takes much memory.
     """
     return ratings.groupBy("movie_id").agg(
         F.count("rating").alias("n"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).alias("n_users_approx"),
     )
 
 
