@@ -32,6 +32,7 @@ from feedlens.operators.relational import (
     mean_of,
     merge_sum_count,
     sum_count,
+    tasks_for,
     top_k_per_group,
 )
 from feedlens.sources.dimensions import (
@@ -494,7 +495,9 @@ def user_activity(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
     """user_id, movie_id, n_rows, n_values, min_rating, max_rating for pairs rated differently."""
-    per_value = ratings.groupBy("user_id", "movie_id", "rating").agg(
+    # One shuffle serves both groupings.
+    pairs = ratings.repartition(tasks_for(ratings), "user_id", "movie_id")
+    per_value = pairs.groupBy("user_id", "movie_id", "rating").agg(
         F.count(F.lit(1)).alias("c")
     )
     out = per_value.groupBy("user_id", "movie_id").agg(

@@ -2,7 +2,29 @@
 
 from __future__ import annotations
 
-from feedlens.plans import approximate
+import re
+
+import pytest
+
+from feedlens.operators import relational
+from feedlens.plans import approximate, ratings
+
+JOBS = {
+    "rerated": lambda r, m: ratings.rerated_pairs(r),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tasks_grow_with_the_rows(spark, monkeypatch, job):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    rated = spark.range(300).selectExpr(
+        "id % 7 AS user_id", "id % 11 AS movie_id", "CAST(id % 5 AS double) AS rating", "id * 100 AS ts", "CAST(id % 2 AS int) AS shard"
+    )
+    movies = spark.createDataFrame([(1, "t", "War", 1)], "movie_id long, title string, genres string, line_no long")
+    plan = JOBS[job](rated, movies)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan)]
+    assert tasks and min(tasks) >= 30
+
 
 def test_sketches_of_rarely_rated_movies_stay_small(spark):
     # A sketch of fixed size for each movie would take 13 KB, whoever rated it.
