@@ -372,9 +372,10 @@ def genre_pairs(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def user_top_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """user_id, genre, n, share, avg_rating: each user's most rated genre (ties by name)."""
-    per = sum_count(ratings, ["user_id", "movie_id"])
+    n_tasks = tasks_for(ratings)
+    per = sum_count(ratings.repartition(n_tasks, "user_id", "movie_id"), ["user_id", "movie_id"])
     joined = per.join(movie_genres(movies), "movie_id")
-    by_genre = merge_sum_count(joined, ["user_id", "genre"])
+    by_genre = merge_sum_count(joined, ["user_id", "genre"]).repartition(n_tasks, "user_id")
     total = F.sum("n").over(Window.partitionBy("user_id"))
     ranked = top_k_per_group(
         by_genre.withColumn("total", total),

@@ -11,6 +11,7 @@ from feedlens.plans import approximate, ratings
 
 JOBS = {
     "rerated": lambda r, m: ratings.rerated_pairs(r),
+    "top genre": lambda r, m: ratings.user_top_genre(r, m),
 }
 
 
