@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.relational import tasks_for
+
 
 def _from_other(best: Column, source: str) -> Column:
     """The best value at a point that is not from `source`: (value, source), or NULL."""
@@ -28,13 +30,16 @@ def latest_elsewhere(
     may have the same one. Of several rows with that time, the highest `value` counts. Both
     are NULL if there is none. Every row of `df` with a `ts` stays once.
     """
-    rows = df.where(F.col(ts).isNotNull()).repartition(key, ts)
+    rows = df.where(F.col(ts).isNotNull())
+    n_tasks = tasks_for(rows)
+    rows = rows.repartition(n_tasks, key, ts)
     per_source = rows.groupBy(key, ts, source).agg(F.max(value).alias("value"))
     best = F.sort_array(F.collect_list(F.struct("value", F.col(source).alias("source"))), asc=False)
     points = per_source.groupBy(key, ts).agg(F.slice(best, 1, 2).alias("_best"))
 
     stretch = F.floor(F.col(ts) / tolerance)
     copies = points.select("*", F.explode(F.array(stretch, stretch + 1)).alias("_stretch"))
+    copies = copies.repartition(2 * n_tasks, key, "_stretch")
     timeline = Window.partitionBy(key, "_stretch").orderBy(ts)
     only = F.when(F.size("_best") == 1, F.struct(F.get("_best", F.lit(0))["source"].alias("s")))
     # A run is a row of points that have the same single source. The latest point with
@@ -46,7 +51,8 @@ def latest_elsewhere(
         "_before_run", F.last(F.when(begins, F.col("_previous")), ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     )
     scanned = scanned.withColumn("_earlier", F.lag("_before_run").over(timeline)).where(F.col("_stretch") == stretch)
-    found = rows.join(scanned.select(key, ts, "_best", "_previous", "_earlier"), [key, ts])
+    scanned = scanned.select(key, ts, "_best", "_previous", "_earlier").repartition(n_tasks, key, ts)
+    found = rows.join(scanned, [key, ts])
 
     def match(at: Column, best: Column) -> Column:
         other = _from_other(best, source)
