@@ -8,9 +8,10 @@ import pytest
 
 from feedlens.operators import relational
 from feedlens.operators.asof import latest_elsewhere
-from feedlens.plans import approximate, ratings
+from feedlens.plans import activity, approximate, ratings
 
 JOBS = {
+    "sessions": lambda r, m: activity.user_sessions(r),
     "elsewhere": lambda r, m: latest_elsewhere(r, "movie_id", "ts", "shard", "rating", 86_400),
     "rerated": lambda r, m: ratings.rerated_pairs(r),
     "top genre": lambda r, m: ratings.user_top_genre(r, m),
