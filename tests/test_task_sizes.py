@@ -13,6 +13,7 @@ from feedlens.plans import activity, approximate, ratings
 JOBS = {
     "sessions": lambda r, m: activity.user_sessions(r),
     "peaks": lambda r, m: activity.peak_open_sessions(activity.user_sessions(r)),
+    "gaps": lambda r, m: activity.user_rating_gaps(r),
     "elsewhere": lambda r, m: latest_elsewhere(r, "movie_id", "ts", "shard", "rating", 86_400),
     "rerated": lambda r, m: ratings.rerated_pairs(r),
     "top genre": lambda r, m: ratings.user_top_genre(r, m),
