@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.asof import latest_elsewhere
+from feedlens.operators.relational import tasks_for
 from feedlens.plans.activity import SESSION_GAP_SECONDS, rows_with_session
 from feedlens.sources.stored import read_if_present, read_stored
 from feedlens.streaming.jobs import BATCH_COLUMN
@@ -166,12 +167,12 @@ def start_source_switches(
         if stored is None:
             return
         new = stored.where(F.col(BATCH_COLUMN) == batch_id)
-        points = new.select("user_id", "ts", "shard").distinct()
+        same = ["user_id", "ts", "shard"]
+        points = new.select(*same).repartition(tasks_for(new), *same).distinct()
         old = _earlier(batch.sparkSession, received, batch_id, _touched(new.select(F.col("ts").alias("second")), within, within))
         old = old.join(new.select("user_id").distinct(), "user_id", "left_semi").select(*new.columns)
         old_points = old.select("user_id", "ts", "shard").distinct()
         now = _followed(points.union(old_points).distinct(), within)
-        same = ["user_id", "ts", "shard"]
         shown = old.join(now.join(_followed(old_points, within), same, "left_anti"), same, "left_semi")
         found = new.join(now, same, "left_semi").unionByName(shown.select(*new.columns))
         _store(found.drop(BATCH_COLUMN), target, batch_id)
