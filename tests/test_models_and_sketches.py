@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.jobs import approximate_jobs, model_jobs
 from feedlens.operators.sketches import heavy_hitters
-from feedlens.plans import models
+from feedlens.plans import models, similarity
 from result_rows import duck_rows
 
 
@@ -63,6 +63,17 @@ def test_near_duplicates_recall_against_brute_force(spark, sf001):
     assert all(a < b for a, b in got)
 
 
+def test_reviews_of_few_words_meet_only_near_duplicates(spark):
+    # Made-up word sets from 60 words; most pairs share some, and 50 sets have a near copy.
+    rng = random.Random(5)
+    sets = [rng.sample(range(60), 20) for _ in range(1500)]
+    sets += [s[1:] for s in sets[:50]]
+    rows = [(i, sorted(f"w{w}" for w in s)) for i, s in enumerate(sets)]
+    got = {(r.ka, r.kb) for r in similarity.candidate_pairs(spark.createDataFrame(rows, "set_key long, words array<string>")).collect()}
+    assert {(i, 1500 + i) for i in range(50)} <= got
+    assert len(got) < 100
+
+
 def test_rating_predictions_beat_movie_means(spark, sf001):
     pred = model_jobs.rating_prediction_model(spark, sf001)
     train = spark.read.parquet(f"{sf001}/ratings.parquet").where(
