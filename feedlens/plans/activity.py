@@ -1,12 +1,15 @@
 """Per-key timelines over the rating facts: running means, gaps between ratings, sessions.
 
-They use the bucketed two-level scans of `feedlens.operators.ordered`, so a
-movie or user holding a large share of the ratings is spread over many tasks.
+A movie or user with few enough ratings for one task is scanned by a plain window. One
+that holds a large share of them is spread over many tasks by the bucketed two-level
+scans of `feedlens.operators.ordered`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.ordered import (
@@ -15,8 +18,10 @@ from feedlens.operators.ordered import (
     last_marked,
     previous_value,
     running_sums,
+    scan_keys,
     with_bucket,
 )
+from feedlens.operators.relational import tasks_for
 
 # Inactivity (seconds) that ends a rating session.
 SESSION_GAP_SECONDS = 1800
@@ -70,20 +75,35 @@ def user_rating_gaps(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataFra
     return joined.select("user_id", "movie_id", "ts", "gap_seconds")
 
 
-def rows_with_session(
-    ratings: DataFrame, *more: str, gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
+def sessions_with(
+    ratings: DataFrame, *more: str, totals: Sequence[Column], gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """user_id, movie_id, ts, the columns `more` and session_start of every rating with a time.
+    """user_id, session_start and `totals` over the ratings of each session.
 
     A session starts at a time more than `gap` seconds after the user's previous
-    rating time. Rows with equal times always share a session.
+    rating time. Rows with equal times always share a session. `totals` may use
+    movie_id, ts and the columns `more`.
     """
-    r = with_bucket(
-        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts", *more),
-        "user_id",
-        "ts",
-        width,
-    )
+    r = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts", *more)
+
+    def spread(some: DataFrame) -> DataFrame:
+        rows = _spread_sessions(some, gap, width)
+        return rows.repartition(tasks_for(some), "user_id", "session_start").groupBy("user_id", "session_start").agg(*totals)
+
+    return scan_keys(r, "user_id", lambda some: _with_session(some, gap).groupBy("user_id", "session_start").agg(*totals), spread)
+
+
+def _with_session(r: DataFrame, gap: int) -> DataFrame:
+    timeline = Window.partitionBy("user_id").orderBy("ts")
+    starts = F.coalesce(F.col("ts") - F.lag("ts").over(timeline) > gap, F.lit(True))
+    so_far = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = r.withColumn("start", F.when(starts, F.col("ts")))
+    return marked.withColumn("session_start", F.max("start").over(so_far)).drop("start")
+
+
+def _spread_sessions(ratings: DataFrame, gap: int, width: int) -> DataFrame:
+    """The ratings of users with very many of them, with session_start."""
+    r = with_bucket(ratings, "user_id", "ts", width)
     times = r.select("user_id", BUCKET_COLUMN, "ts").distinct()
     prev = previous_value(times, "user_id", "ts", width, keep_bucket=True)
     starts = prev.withColumn(
@@ -99,11 +119,10 @@ def user_sessions(
     ratings: DataFrame, gap: int = SESSION_GAP_SECONDS, width: int = BUCKET_SECONDS
 ) -> DataFrame:
     """user_id, session_start, session_end, n, n_movies per session of one user."""
-    return rows_with_session(ratings, gap=gap, width=width).groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("movie_id").alias("n_movies"),
-    )
+    totals = [
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n"), F.countDistinct("movie_id").alias("n_movies")
+    ]
+    return sessions_with(ratings, totals=totals, gap=gap, width=width)
 
 
 DAY_SECONDS = 86_400

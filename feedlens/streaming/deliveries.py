@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.asof import latest_elsewhere
 from feedlens.operators.relational import tasks_for
-from feedlens.plans.activity import SESSION_GAP_SECONDS, rows_with_session
+from feedlens.plans.activity import SESSION_GAP_SECONDS, sessions_with
 from feedlens.sources.stored import read_if_present, read_stored
 from feedlens.streaming.jobs import BATCH_COLUMN
 
@@ -108,12 +108,13 @@ def start_live_sessions(ratings: DataFrame, target: str, checkpoint: str) -> Str
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parts = rows_with_session(batch, "arrived_at").groupBy("user_id", "session_start").agg(
+        totals = [
             F.max("ts").alias("session_end"),
             F.count(F.lit(1)).alias("n"),
             F.collect_set("movie_id").alias("movies"),
             F.max("arrived_at").alias("last_arrived_at"),
-        )
+        ]
+        parts = sessions_with(batch, "arrived_at", totals=totals)
         _store(parts.withColumn("stretch", _stretch(F.col("session_start"))), target, batch_id)
 
     return _start(ratings, sink, checkpoint)
@@ -127,6 +128,7 @@ def read_live_sessions(spark: SparkSession, target: str, gap: int = SESSION_GAP_
     more than `gap` seconds apart.
     """
     parts = read_stored(spark, target, PART_COLUMNS)
+    parts = parts.repartition(tasks_for(parts), "user_id")
     timeline = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("session_start") - ended > gap, F.lit(True)).cast("int")

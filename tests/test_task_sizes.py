@@ -38,3 +38,10 @@ def test_sketches_of_rarely_rated_movies_stay_small(spark):
     got = approximate.approx_distinct_raters(rated)
     assert {(r.n, r.n_users_approx) for r in got.collect()} == {(3, 3)}
     assert "hll_sketch_agg" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["sessions"])
+def test_users_who_fit_into_a_task_are_scanned_with_one_shuffle(spark, job):
+    rated = spark.range(300).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id", "id * 100 AS ts")
+    plan = JOBS[job](rated, None)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange .*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
