@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.jobs import sql_fragments as q
 from feedlens.jobs.common import shared_root
 from feedlens.operators.asof import latest_elsewhere
+from feedlens.operators.relational import tasks_for
 from feedlens.plans import activity, adjusted_scores, closeness, monthly, movie_similarity
 from feedlens.plans import ratings as plans
 from feedlens.sources import read_table
@@ -178,7 +179,8 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The most rating sessions open in one second of each UTC day, to size the service."""
-    return activity.peak_open_sessions(user_sessions(spark, folder))
+    (r,) = _read(spark, folder, "ratings")
+    return activity.peak_open_sessions(activity.user_sessions(r), tasks_for(r))
 
 
 def latest_rating_elsewhere(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,28 +128,35 @@ def user_sessions(
 DAY_SECONDS = 86_400
 
 
-def peak_open_sessions(sessions: DataFrame) -> DataFrame:
+def peak_open_sessions(sessions: DataFrame, tasks: int | None = None) -> DataFrame:
     """day (UTC), n_sessions, peak, peak_at of `sessions` (session_start, session_end).
 
     A session is open in every second from its start to its end. `n_sessions` counts those
     open at some time of the day, `peak` is the most in one second, `peak_at` the first such
-    second. A session counts on each day that it touches, so every day is swept by itself:
-    starts add one, ends take one away, and they are summed by second beforehand, which
-    leaves a sweep at most one point for each second of its day.
+    second. A session counts on each day that it touches: it adds one when it starts, or at
+    midnight, and takes one away after its end. These changes are dealt over `tasks` by their
+    hour and swept within it, and a day is put together from its hours.
     """
     first, last = (F.floor(F.col(c) / DAY_SECONDS) for c in ("session_start", "session_end"))
     by_day = sessions.select("session_start", "session_end", F.explode(F.sequence(first, last)).alias("day"))
     midnight = F.col("day") * DAY_SECONDS
-    opened = F.struct(F.greatest("session_start", midnight).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("opened"))
-    closed = F.struct((F.col("session_end") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("opened"))
-    changes = by_day.select("day", F.inline(F.array(opened, closed)))
+    opened = F.struct(F.greatest("session_start", midnight).alias("at"), F.lit(1).alias("change"))
+    closed = F.struct((F.col("session_end") + 1).alias("at"), F.lit(-1).alias("change"))
     # An end at or after the next midnight changes nothing on this day.
-    changes = changes.where((F.col("opened") == 1) | (F.col("at") < midnight + DAY_SECONDS))
-    by_second = changes.groupBy("day", "at").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
-    until = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    open_now = by_second.withColumn("open", F.sum("change").over(until))
+    ends_today = F.col("session_end") + 1 < midnight + DAY_SECONDS
+    changes = by_day.select(F.inline(F.when(ends_today, F.array(opened, closed)).otherwise(F.array(opened))))
+    changes = changes.withColumn("hour", F.floor(F.col("at") / 3600))
+    dealt = changes.repartition(tasks, "hour") if tasks else changes.repartition("hour")
+    by_second = dealt.groupBy("hour", "at").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
+    until = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_peak = F.min(F.struct((-F.col("open")).alias("negative"), "at"))
-    swept = open_now.groupBy("day").agg(F.sum("opened").alias("n_sessions"), first_peak.alias("top"))
+    by_hour = by_second.withColumn("open", F.sum("change").over(until)).groupBy("hour").agg(
+        F.sum("change").alias("change"), F.sum("opened").alias("opened"), first_peak.alias("top")
+    ).withColumn("day", F.floor(F.col("hour") / 24))
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    open_before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    hours = by_hour.select("day", "opened", (open_before - F.col("top.negative")).alias("open"), F.col("top.at").alias("at"))
+    swept = hours.groupBy("day").agg(F.sum("opened").alias("n_sessions"), first_peak.alias("top"))
     return swept.select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
         "n_sessions",

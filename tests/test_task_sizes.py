@@ -45,3 +45,13 @@ def test_users_who_fit_into_a_task_are_scanned_with_one_shuffle(spark, job):
     rated = spark.range(300).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id", "id * 100 AS ts")
     plan = JOBS[job](rated, None)._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange .*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+
+
+def test_peaks_deal_the_starts_and_ends_of_sessions_by_hour(spark):
+    sessions = spark.createDataFrame([(10, 20), (15, 90_000), (3_605, 3_606)], "session_start long, session_end long")
+    peaks = activity.peak_open_sessions(sessions, tasks=50)
+    assert re.findall(r"RepartitionByExpression \[hour.*\], (\d+)", peaks._jdf.queryExecution().optimizedPlan().toString()) == ["50"]
+    assert [(str(r.day), r.n_sessions, r.peak, r.peak_at) for r in peaks.orderBy("day").collect()] == [
+        ("1970-01-01", 3, 2, 15),
+        ("1970-01-02", 1, 1, 86_400),
+    ]
