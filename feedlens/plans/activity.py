@@ -36,7 +36,15 @@ def running_movie_mean(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataF
     r = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id", "movie_id", "ts", "rating"
     )
-    out = running_sums(r, "movie_id", "ts", ["rating"], width)
+    so_far = Window.partitionBy("movie_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = scan_keys(
+        r,
+        "movie_id",
+        lambda some: some.select(
+            "*", F.count(F.lit(1)).over(so_far).alias("running_n"), F.sum("rating").over(so_far).alias("running_rating")
+        ),
+        lambda some: running_sums(some, "movie_id", "ts", ["rating"], width),
+    )
     return out.select(
         "user_id",
         "movie_id",
@@ -48,19 +56,28 @@ def running_movie_mean(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataF
 
 
 def user_rating_gaps(ratings: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
-    """user_id, movie_id, ts, gap_seconds since the user's previous rating (0 for equal times).
+    """user_id, movie_id, ts, gap_seconds since the user's previous rating (0 for equal times)."""
+    r = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts")
+    return scan_keys(r, "user_id", _gaps, lambda some: _spread_gaps(some, width))
+
+
+def _gaps(r: DataFrame) -> DataFrame:
+    timeline = Window.partitionBy("user_id").orderBy("ts")
+    before, after = F.lag("ts").over(timeline), F.lead("ts").over(timeline)
+    near = r.select("*", before.alias("before"), after.alias("after"))
+    gap = F.when(F.col("after") == F.col("ts"), F.lit(0).cast("bigint")).otherwise(F.col("ts") - F.col("before"))
+    return near.select("user_id", "movie_id", "ts", gap.alias("gap_seconds"))
+
+
+def _spread_gaps(ratings: DataFrame, width: int) -> DataFrame:
+    """The gaps of users with very many ratings.
 
     The gap only depends on the user's distinct times and how many rows share
     a time, so it is computed on (user_id, ts) counts and joined back. The facts
     are shuffled once by (user, time bucket); the counts, the scan and the join
     back all reuse that partitioning.
     """
-    r = with_bucket(
-        ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts"),
-        "user_id",
-        "ts",
-        width,
-    )
+    r = with_bucket(ratings, "user_id", "ts", width)
     per_time = r.groupBy("user_id", BUCKET_COLUMN, "ts").agg(F.count(F.lit(1)).alias("c"))
     prev = previous_value(per_time, "user_id", "ts", width, keep_bucket=True)
     gaps = prev.select(

@@ -40,7 +40,7 @@ def test_sketches_of_rarely_rated_movies_stay_small(spark):
     assert "hll_sketch_agg" in got._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["sessions"])
+@pytest.mark.parametrize("job", ["sessions", "gaps"])
 def test_users_who_fit_into_a_task_are_scanned_with_one_shuffle(spark, job):
     rated = spark.range(300).selectExpr("id % 7 AS user_id", "id % 11 AS movie_id", "id * 100 AS ts")
     plan = JOBS[job](rated, None)._jdf.queryExecution().executedPlan().toString()
@@ -55,3 +55,29 @@ def test_peaks_deal_the_starts_and_ends_of_sessions_by_hour(spark):
         ("1970-01-01", 3, 2, 15),
         ("1970-01-02", 1, 1, 86_400),
     ]
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 1_000_000])
+def test_timelines_of_users_with_few_and_many_ratings(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", rows_per_task)
+    # User 0 has 200 ratings, users 1 to 20 have five each; some share their time.
+    rows = [(0, i % 9, i // 2 * 1_000 * (1 + i % 5 // 4)) for i in range(200)]
+    rows += [(1 + i % 20, i % 4, i // 40 * 1_700 + i % 20) for i in range(100)]
+    rated = spark.createDataFrame([(*r, float(r[1])) for r in rows], "user_id long, movie_id long, ts long, rating double")
+    gaps, sessions, means = [], [], []
+    for user in range(21):
+        mine = sorted((ts, movie) for u, movie, ts in rows if u == user)
+        for i, (ts, movie) in enumerate(mine):
+            others = [t for j, (t, _) in enumerate(mine) if j != i and t <= ts]
+            gaps.append((user, movie, ts, ts - max(others) if others else None))
+            if i == 0 or ts - mine[i - 1][0] > activity.SESSION_GAP_SECONDS:
+                sessions.append([user, ts, ts, 0, set()])
+            sessions[-1][2:4] = ts, sessions[-1][3] + 1
+            sessions[-1][4].add(movie)
+    for user, movie, ts in rows:
+        n = sum(m == movie and t <= ts for _, m, t in rows)
+        means.append((user, movie, ts, float(movie), n, float(movie)))
+    by_text = lambda found: sorted(map(repr, map(tuple, found)))
+    assert by_text(activity.user_rating_gaps(rated).collect()) == by_text(gaps)
+    assert by_text(activity.user_sessions(rated).collect()) == by_text((*s[:4], len(s[4])) for s in sessions)
+    assert by_text(activity.running_movie_mean(rated).collect()) == by_text(means)
