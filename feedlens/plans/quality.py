@@ -28,9 +28,13 @@ def orphan_ids(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 
 def with_orphan_flags(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """Ratings with boolean `unknown_movie` and `unknown_user` columns."""
-    om = orphan_ids(ratings, movies, "movie_id")
-    ou = orphan_ids(ratings, users, "user_id")
+    """Ratings with boolean `unknown_movie` and `unknown_user` columns.
+
+    Tasks keep the orphan ids in memory and let the ratings pass, as sorting them would
+    take the more memory the more ratings a movie has.
+    """
+    om = orphan_ids(ratings, movies, "movie_id").hint("shuffle_hash")
+    ou = orphan_ids(ratings, users, "user_id").hint("shuffle_hash")
     flagged = ratings.join(om, "movie_id", "left").join(ou, "user_id", "left")
     return flagged.select(
         *ratings.columns,

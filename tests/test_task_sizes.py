@@ -8,7 +8,7 @@ import pytest
 
 from feedlens.operators import relational
 from feedlens.operators.asof import latest_elsewhere
-from feedlens.plans import activity, approximate, ratings
+from feedlens.plans import activity, approximate, quality, ratings
 
 JOBS = {
     "sessions": lambda r, m: activity.user_sessions(r),
@@ -81,3 +81,19 @@ def test_timelines_of_users_with_few_and_many_ratings(spark, monkeypatch, rows_p
     assert by_text(activity.user_rating_gaps(rated).collect()) == by_text(gaps)
     assert by_text(activity.user_sessions(rated).collect()) == by_text((*s[:4], len(s[4])) for s in sessions)
     assert by_text(activity.running_movie_mean(rated).collect()) == by_text(means)
+
+
+def test_ratings_are_not_sorted_to_find_orphans(spark, monkeypatch):
+    rated = spark.range(300).selectExpr(
+        "id % 7 AS user_id", "id % 11 AS movie_id", "1.0D AS rating", "id AS ts", "CAST(id % 2 AS int) AS shard"
+    )
+    movies, users = spark.range(10).toDF("movie_id"), spark.range(6).toDF("user_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.orphan_ratings(rated, movies, users)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"(\w+Join) .*LeftOuter", plan) == ["ShuffledHashJoin"] * 2
+        expected = sum(i % 11 == 10 or i % 7 == 6 for i in range(300))
+        assert found.count() == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
