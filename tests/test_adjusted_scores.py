@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from feedlens.plans import adjusted_scores
 from feedlens.plans.adjusted_scores import rater_adjusted_movie_scores
 
 
@@ -39,3 +40,21 @@ def test_no_ratings_give_no_scores(spark):
     ratings = spark.createDataFrame([(1, 1, None)], "user_id long, movie_id long, rating double")
     movies = spark.createDataFrame([], "movie_id long, title string, line_no long")
     assert rater_adjusted_movie_scores(ratings, movies).count() == 0
+
+
+def test_a_users_pairs_are_passed_on_in_one_row(spark):
+    users = spark.createDataFrame([(1, 3, [7, 8], [1, 2])], "user_id long, rated long, movie_id array<long>, n array<long>")
+    sums = spark.createDataFrame([(1, 6.0)], "user_id long, s double")
+    shared = adjusted_scores._explained_by_users(users, sums, 3.0)
+    assert {r.movie_id: r.shared for r in shared.collect()} == {7: 1.0, 8: 2.0}
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_many_movies_are_joined_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(adjusted_scores, "BROADCAST_MOVIES", 0)
+    rows = [(u, m, 1.0 + (u * m) % 5) for u in range(4) for m in range(u, 6)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([], "movie_id long, title string, line_no long")
+    got = {r.movie_id: r.adjusted for r in rater_adjusted_movie_scores(ratings, movies, 3.0).collect()}
+    assert got == pytest.approx(_exact(rows, 3.0), abs=1e-9)
